@@ -133,3 +133,30 @@ def encode_records(events: DataFrame) -> DataFrame:
 def key_partition(page_id: Column, partitions: int) -> Column:
     """The log partition of a page: every record of one page goes to one partition."""
     return F.pmod(F.xxhash64(page_id), F.lit(partitions)).cast("int")
+
+
+def as_log_records(events: DataFrame, partitions: int, offset_col: str, time_col: str | None = None) -> DataFrame:
+    """Canonical rows as log records with partition, offset and log time.
+
+    The partition is chosen by page id; ``offset_col`` (an arrival
+    sequence) becomes the offset; ``time_col`` the log time, or the time of
+    writing when absent.
+    """
+    log_time = F.col(time_col) if time_col else F.current_timestamp()
+    return events.select(
+        key_partition(F.col("page_id"), partitions).alias("log_partition"),
+        F.col(offset_col).cast("bigint").alias("log_offset"),
+        log_time.alias("log_time"),
+        F.col("page_id").cast("string").cast("binary").alias("msg_key"),
+        event_value_json(
+            F.col("domain"),
+            F.col("rev_timestamp"),
+            F.col("page_title"),
+            F.col("page_id"),
+            F.col("user_id"),
+            F.col("user_is_bot"),
+            F.col("user_name"),
+        )
+        .cast("binary")
+        .alias("msg_value"),
+    )

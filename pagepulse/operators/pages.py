@@ -26,16 +26,36 @@ from pagepulse.sources import keyed
 
 @dataclass(frozen=True)
 class KeyedTable:
+    """A keyed table: its stored columns, key, arrival order and file layout."""
+
     name: str
     struct: T.StructType
     key: list[str]
     partition_by: list[str]
     sort_by: list[str]
+    order: tuple[str, ...] = ("seq",)
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.struct.fields]
 
+    def ordered_by(self, fields: list[T.StructField]) -> "KeyedTable":
+        """The same table with another arrival order than ``seq``.
+
+        A log read from several partitions has no single sequence number;
+        its order is (log_time, log_partition, log_offset), stored as is
+        instead of being renumbered by a global sort.
+        """
+        kept = [f for f in self.struct.fields if f.name not in self.order]
+        return KeyedTable(
+            self.name,
+            T.StructType(kept + list(fields)),
+            self.key,
+            self.partition_by,
+            self.sort_by,
+            tuple(f.name for f in fields),
+        )
+
 
 BY_DOMAIN = KeyedTable(
     "pages_by_domain", schema.PAGES_BY_DOMAIN, schema.PAGES_BY_DOMAIN_KEY, [], ["domain", "page_id"]
@@ -54,10 +74,10 @@ TABLES = [BY_DOMAIN, BY_USER, BY_TIMESTAMP]
 
 
 def table_rows(events: DataFrame, table: KeyedTable) -> DataFrame:
-    """Project canonical rows (with an arrival order ``seq``) onto a table."""
-    if table is BY_USER:
+    """Project canonical rows (with the table's arrival order) onto a table."""
+    if table.name == BY_USER.name:
         events = events.where(F.col("user_id").isNotNull())
-    if table is BY_TIMESTAMP:
+    if table.name == BY_TIMESTAMP.name:
         events = events.withColumn("event_date", F.to_date("rev_timestamp"))
     return events.select(*table.columns)
 
@@ -69,7 +89,7 @@ def upsert(events: DataFrame, table: KeyedTable, table_root: str, batch_id: str
     a new batch folder; readers take the latest row per key over all
     batches, so applying the same batch twice changes nothing.
     """
-    rows = latest_per_key(table_rows(events, table), table.key, ["seq"]).select(*table.columns)
+    rows = latest_per_key(table_rows(events, table), table.key, list(table.order)).select(*table.columns)
     return keyed.append_batch(
         rows, table_root, batch_id or keyed.new_batch_id(), table.partition_by, table.sort_by
     )
@@ -77,7 +97,7 @@ def upsert(events: DataFrame, table: KeyedTable, table_root: str, batch_id: str
 
 def read_table(spark: SparkSession, table: KeyedTable, table_root: str, where: Column | None = None) -> DataFrame:
     """The latest row per key; ``where`` may only test key-derived columns."""
-    return keyed.read_latest(spark, table_root, table.struct, table.key, ["seq"], where)
+    return keyed.read_latest(spark, table_root, table.struct, table.key, list(table.order), where)
 
 
 def read_stored(spark: SparkSession, table: KeyedTable, table_root: str) -> DataFrame:

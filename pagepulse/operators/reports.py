@@ -81,7 +81,12 @@ def top_ranked_users(counts: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_user_pages(
-    events: DataFrame, as_of, hours: int = 6, k: int = 20, titles: str = "all"
+    events: DataFrame,
+    as_of,
+    hours: int = 6,
+    k: int = 20,
+    titles: str = "all",
+    ident: tuple[str, ...] = ("seq",),
 ) -> DataFrame:
     """Rows of the top-ranked users, with the window's bounds.
 
@@ -89,20 +94,23 @@ def top_user_pages(
     ``titles="window"`` lists only the rows inside the window. The join
     leaves the strategy to adaptive execution: the kept-user side is a
     broadcast when small, and a skewed user is split by the skew-join rule.
+    ``ident`` names the columns that identify a record in the output.
     """
     start, end = hour_window(as_of, hours)
     kept = top_ranked_users(trailing_user_counts(events, as_of, hours), k).select("user_id")
     rows = events if titles == "all" else in_window(events, start, end)
     if titles not in ("all", "window"):
         raise ValueError("titles must be 'all' or 'window'")
-    return rows.join(kept, "user_id").select(
+    out = [
         "user_name",
         "user_id",
         F.lit(start).alias("time_start"),
         F.lit(end).alias("time_end"),
         "page_title",
-        "seq",
-    )
+    ]
+    if ident == ("seq",):
+        return rows.join(kept, "user_id").select(*out, "seq")
+    return rows.join(kept, "user_id").select(*ident, *out)
 
 
 def hour_slots(spark, as_of, hours: int = 6) -> DataFrame:
