@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, duck
+from helpers import assert_same_rows, data_root, duck
 from pagepulse.plans import activity as P
 
 EXACT = [

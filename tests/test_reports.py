@@ -2,7 +2,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root
+from helpers import assert_same_rows, data_root
 from pagepulse.operators import reports as R
 from pagepulse.plans import reports as P
 from pagepulse.schema import PAGE_CREATIONS

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, normalized
+from helpers import assert_same_rows, data_root, normalized
 from test_reports import edge_events
 from pagepulse.operators import pages as PG
 from pagepulse.plans import tables as P
