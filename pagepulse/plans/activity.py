@@ -264,3 +264,28 @@ SELECT hour, domain, page_count, s / 24.0 AS baseline_mean,
 FROM base
 WHERE page_count >= 10 AND page_count > s / 24.0 + 3 * sqrt(greatest((ss - s * s / 24.0) / 24.0, 0.0))
 """
+
+
+def run_bot_account_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Bot probability for every named account, with held-out accounts marked."""
+    from pagepulse.operators.models import bot_account_classifier
+
+    return bot_account_classifier(read_page_creations(spark, root))
+
+
+# Forecasts are fitted on the first three days and tested on the fourth.
+FORECAST_TRAIN_UNTIL = "2026-03-02 00:00:00"
+
+
+def run_hourly_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of each hour's pages per domain over the captured span."""
+    from pagepulse.operators.models import hourly_volume_forecast
+
+    return hourly_volume_forecast(read_page_creations(spark, root), SPAN_START, SPAN_END, FORECAST_TRAIN_UNTIL)
+
+
+def run_user_activity_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Behaviour cluster of every named account."""
+    from pagepulse.operators.models import user_activity_clusters
+
+    return user_activity_clusters(read_page_creations(spark, root), k)
