@@ -110,3 +110,115 @@ def run_feed_to_page_tables(spark: SparkSession, root: str, partitions: int = LO
     for t in tables:
         PG.upsert(rows, t, roots[t.name])
     return tables_as_rows(spark, tables, roots, extra=["line_id"])
+
+
+# DuckDB statement of the feed parsing rules, shared by the SQL checks below.
+PARSED_FEED_SQL = """
+WITH lines AS (
+  SELECT line_id, connection_id, received_at, regexp_replace(line_text, '^data: ?', '') AS payload
+  FROM feed_lines WHERE starts_with(line_text, 'data:')
+), valid AS (
+  SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM lines
+), parsed AS (
+  SELECT *,
+         coalesce(json_type(j) = 'OBJECT', false) AS is_object,
+         json_extract_string(j, '$.meta.domain') AS j_domain,
+         json_extract_string(j, '$.meta.id') AS j_event,
+         json_extract_string(j, '$.page_id') AS j_page,
+         json_extract_string(j, '$.page_title') AS j_title,
+         json_extract_string(j, '$.rev_timestamp') AS j_ts,
+         json_extract_string(j, '$.performer.user_id') AS j_user,
+         json_extract_string(j, '$.performer.user_text') AS j_name,
+         json_extract_string(j, '$.performer.user_is_bot') AS j_bot
+  FROM valid
+), typed AS (
+  SELECT line_id, connection_id, received_at, payload, is_object,
+         CASE WHEN is_object THEN j_domain END AS domain,
+         CASE WHEN is_object AND regexp_full_match(j_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+              THEN try_strptime(j_ts, '%Y-%m-%dT%H:%M:%SZ') AT TIME ZONE 'UTC' END AS rev_timestamp,
+         CASE WHEN is_object THEN j_title END AS page_title,
+         CASE WHEN is_object AND regexp_full_match(j_page, '[0-9]+') THEN TRY_CAST(j_page AS BIGINT) END AS page_id,
+         CASE WHEN is_object AND regexp_full_match(j_user, '[0-9]+') THEN TRY_CAST(j_user AS BIGINT) END AS user_id,
+         CASE WHEN is_object THEN j_name END AS user_name,
+         coalesce(is_object AND lower(j_bot) = 'true', false) AS user_is_bot,
+         CASE WHEN is_object THEN j_event END AS event_id
+  FROM parsed
+)
+SELECT *,
+       CASE WHEN NOT is_object THEN 'malformed_json'
+            WHEN domain IS NULL OR domain = '' THEN 'missing_domain'
+            WHEN page_id IS NULL THEN 'missing_page_id'
+            WHEN rev_timestamp IS NULL THEN 'bad_timestamp' END AS reason
+FROM typed
+"""
+
+READ_FEED_LINES_SQL = "SELECT line_id, connection_id, line_text FROM feed_lines"
+
+FEED_PAYLOADS_SQL = """
+SELECT line_id, regexp_replace(line_text, '^data: ?', '') AS payload
+FROM feed_lines WHERE starts_with(line_text, 'data:')
+"""
+
+PARSE_FEED_PAYLOADS_SQL = f"""
+SELECT line_id, domain, rev_timestamp, page_title, page_id, user_id, user_name, user_is_bot
+FROM ({PARSED_FEED_SQL}) WHERE reason IS NULL
+"""
+
+FEED_REJECTS_SQL = f"""
+SELECT line_id, reason, payload FROM ({PARSED_FEED_SQL}) WHERE reason IS NOT NULL
+"""
+
+FEED_RESENT_EVENTS_SQL = f"""
+SELECT event_id, count(*) AS copies, min(line_id) AS first_line_id, max(line_id) AS last_line_id,
+       count(DISTINCT connection_id) AS connections
+FROM ({PARSED_FEED_SQL}) WHERE is_object AND event_id IS NOT NULL
+GROUP BY event_id HAVING count(*) >= 2
+"""
+
+FEED_LINE_KINDS_SQL = """
+SELECT connection_id,
+       CASE WHEN line_text = ':ok' THEN 'open'
+            WHEN starts_with(line_text, ':') THEN 'comment'
+            WHEN starts_with(line_text, 'event:') THEN 'event'
+            WHEN starts_with(line_text, 'id:') THEN 'id'
+            WHEN starts_with(line_text, 'data:') THEN 'data'
+            WHEN line_text = '' THEN 'blank'
+            ELSE 'other' END AS kind,
+       count(*) AS lines, min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM feed_lines GROUP BY 1, 2
+"""
+
+EXTRACT_TEXT_FIELDS_SQL = """
+SELECT line_id,
+       nullif(regexp_extract(payload, '"domain":"([^"]+)"', 1), '') AS domain,
+       nullif(regexp_extract(payload, '"rev_timestamp":"([^"]+)"', 1), '') AS rev_timestamp,
+       nullif(regexp_extract(payload, '"page_title":"([^"]+)"', 1), '') AS page_title,
+       nullif(regexp_extract(payload, '"user_text":"([^"]+)"', 1), '') AS user_text
+FROM (SELECT line_id, regexp_replace(line_text, '^data: ?', '') AS payload
+      FROM feed_lines WHERE starts_with(line_text, 'data:'))
+"""
+
+EXTRACT_SCALAR_FIELDS_SQL = """
+SELECT line_id,
+       nullif(regexp_extract(payload, '"page_id":(?:([^",}][^,}]*)|[,}]|$)', 1), '') AS page_id,
+       nullif(regexp_extract(payload, '"user_id":(?:([^",}][^,}]*)|[,}]|$)', 1), '') AS user_id,
+       nullif(regexp_extract(payload, '"user_is_bot":(?:([^",}][^,}]*)|[,}]|$)', 1), '') AS user_is_bot
+FROM (SELECT line_id, regexp_replace(line_text, '^data: ?', '') AS payload
+      FROM feed_lines WHERE starts_with(line_text, 'data:'))
+"""
+
+FEED_TO_PAGE_TABLES_SQL = f"""
+WITH v AS (SELECT * FROM ({PARSED_FEED_SQL}) WHERE reason IS NULL)
+SELECT 'by_domain' AS table_name, page_id, domain, arg_max_null(user_id, line_id) AS user_id,
+       arg_max_null(rev_timestamp, line_id) AS rev_timestamp, arg_max_null(page_title, line_id) AS page_title,
+       arg_max_null(user_is_bot, line_id) AS user_is_bot, max(line_id) AS line_id
+FROM v GROUP BY page_id, domain
+UNION ALL
+SELECT 'by_user', page_id, arg_max_null(domain, line_id), user_id, arg_max_null(rev_timestamp, line_id),
+       CAST(NULL AS VARCHAR), arg_max_null(user_is_bot, line_id), max(line_id)
+FROM v WHERE user_id IS NOT NULL GROUP BY page_id, user_id
+UNION ALL
+SELECT 'by_timestamp', page_id, CAST(NULL AS VARCHAR), arg_max_null(user_id, line_id), rev_timestamp,
+       arg_max_null(page_title, line_id), CAST(NULL AS BOOLEAN), max(line_id)
+FROM v GROUP BY page_id, rev_timestamp
+"""

@@ -246,3 +246,129 @@ def run_top_users_report(
     events = RC.decode_records(log_records(spark, root))
     report = R.top_user_pages(events, as_of, hours, k, titles="all", ident=("log_partition", "log_offset"))
     return _report_from_json(spark, report, TOP_USERS_REPORT, new_run_dir(spark, "top_users_report"))
+
+
+# DuckDB statement of the decoding rules, shared by the SQL checks below:
+# one row per (log_partition, log_offset) with typed fields and a reason.
+DECODED_LOG_SQL = """
+WITH recs AS (
+  SELECT DISTINCT ON (log_partition, log_offset) * FROM topic_records
+), raw AS (
+  SELECT *, decode(msg_value) AS raw FROM recs
+), valid AS (
+  SELECT *, CASE WHEN json_valid(raw) THEN raw END AS j FROM raw
+), parsed AS (
+  SELECT *,
+         coalesce(json_type(j) = 'OBJECT', false) AS is_object,
+         json_extract_string(j, '$.domain') AS j_domain,
+         json_extract_string(j, '$.rev_timestamp') AS j_ts,
+         json_extract_string(j, '$.page_title') AS j_title,
+         json_extract_string(j, '$.page_id') AS j_page,
+         json_extract_string(j, '$.user_id') AS j_user,
+         json_extract_string(j, '$.user_is_bot') AS j_bot,
+         json_extract_string(j, '$.user_name') AS j_name
+  FROM valid
+), typed AS (
+  SELECT log_partition, log_offset, log_time, msg_key, msg_value, raw, is_object,
+         CASE WHEN is_object THEN j_domain END AS domain,
+         CASE WHEN is_object AND regexp_full_match(j_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+              THEN try_strptime(j_ts, '%Y-%m-%dT%H:%M:%SZ') AT TIME ZONE 'UTC' END AS rev_timestamp,
+         CASE WHEN is_object THEN j_title END AS page_title,
+         CASE WHEN is_object AND regexp_full_match(j_page, '[0-9]+') THEN TRY_CAST(j_page AS BIGINT) END AS page_id,
+         CASE WHEN is_object AND regexp_full_match(j_user, '[0-9]+') THEN TRY_CAST(j_user AS BIGINT) END AS user_id,
+         CASE WHEN is_object THEN j_name END AS user_name,
+         coalesce(is_object AND lower(j_bot) = 'true', false) AS user_is_bot
+  FROM parsed
+)
+SELECT *,
+       CASE WHEN msg_value IS NULL THEN 'empty_value'
+            WHEN NOT coalesce(is_object, false) THEN 'malformed_json'
+            WHEN domain IS NULL THEN 'missing_domain'
+            WHEN page_id IS NULL THEN 'missing_page_id'
+            WHEN rev_timestamp IS NULL THEN 'bad_timestamp' END AS reason
+FROM typed
+"""
+
+READ_TOPIC_SQL = """
+SELECT DISTINCT ON (log_partition, log_offset) log_partition, log_offset, log_time, msg_key, msg_value
+FROM topic_records
+"""
+
+DECODE_RECORDS_SQL = f"""
+SELECT log_partition, log_offset, domain, rev_timestamp, page_title, page_id, user_id, user_name, user_is_bot
+FROM ({DECODED_LOG_SQL}) WHERE reason IS NULL
+"""
+
+TOPIC_REJECTS_SQL = f"""
+SELECT log_partition, log_offset, reason, raw FROM ({DECODED_LOG_SQL}) WHERE reason IS NOT NULL
+"""
+
+TOPIC_PARTITION_OFFSETS_SQL = """
+SELECT log_partition, count(*) AS records, min(log_offset) AS min_offset, max(log_offset) AS max_offset,
+       min(log_time) AS first_time, max(log_time) AS last_time, count(msg_key) AS keyed
+FROM (SELECT DISTINCT ON (log_partition, log_offset) * FROM topic_records)
+GROUP BY log_partition
+"""
+
+TOPIC_RETRY_DUPLICATES_SQL = """
+SELECT log_partition, msg_key, msg_value, count(*) AS copies,
+       min(log_offset) AS first_offset, max(log_offset) AS last_offset
+FROM (SELECT DISTINCT ON (log_partition, log_offset) * FROM topic_records)
+WHERE msg_value IS NOT NULL
+GROUP BY log_partition, msg_key, msg_value HAVING count(*) >= 2
+"""
+
+TOPIC_ARRIVAL_DELAY_SQL = f"""
+SELECT domain, date_trunc('hour', rev_timestamp) AS hour, count(*) AS records,
+       max((epoch_us(log_time) - epoch_us(rev_timestamp)) / 1000000.0) AS max_delay_seconds,
+       count(*) FILTER (WHERE (epoch_us(log_time) - epoch_us(rev_timestamp)) / 1000000.0 > 3600) AS late_records
+FROM ({DECODED_LOG_SQL}) WHERE reason IS NULL
+GROUP BY 1, 2
+"""
+
+TOPIC_KEY_MISMATCHES_SQL = f"""
+SELECT log_partition, log_offset, decode(msg_key) AS key_text, page_id
+FROM ({DECODED_LOG_SQL})
+WHERE reason IS NULL AND msg_key IS NOT NULL AND decode(msg_key) <> CAST(page_id AS VARCHAR)
+"""
+
+LAND_TOPIC_RECORDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY log_time, log_partition, log_offset) AS seq,
+       domain, rev_timestamp, page_title, page_id, user_id, user_name, user_is_bot,
+       CAST(rev_timestamp AS DATE) AS event_date
+FROM ({DECODED_LOG_SQL}) WHERE reason IS NULL
+"""
+
+BUILD_PAGE_TABLES_SQL = f"""
+WITH v AS (
+  SELECT *, (log_time, log_partition, log_offset) AS arrival FROM ({DECODED_LOG_SQL}) WHERE reason IS NULL
+)
+SELECT 'by_domain' AS table_name, page_id, domain, arg_max_null(user_id, arrival) AS user_id,
+       arg_max_null(rev_timestamp, arrival) AS rev_timestamp, arg_max_null(page_title, arrival) AS page_title,
+       arg_max_null(user_is_bot, arrival) AS user_is_bot
+FROM v GROUP BY page_id, domain
+UNION ALL
+SELECT 'by_user', page_id, arg_max_null(domain, arrival), user_id,
+       arg_max_null(rev_timestamp, arrival), CAST(NULL AS VARCHAR), arg_max_null(user_is_bot, arrival)
+FROM v WHERE user_id IS NOT NULL GROUP BY page_id, user_id
+UNION ALL
+SELECT 'by_timestamp', page_id, CAST(NULL AS VARCHAR), arg_max_null(user_id, arrival),
+       rev_timestamp, arg_max_null(page_title, arrival), CAST(NULL AS BOOLEAN)
+FROM v GROUP BY page_id, rev_timestamp
+"""
+
+TOP_USERS_REPORT_SQL = f"""
+WITH v AS (SELECT * FROM ({DECODED_LOG_SQL}) WHERE reason IS NULL),
+counts AS (
+  SELECT user_id, count(*) AS c FROM v
+  WHERE user_id IS NOT NULL
+    AND rev_timestamp >= TIMESTAMPTZ '2026-02-28 21:00:00+00' AND rev_timestamp < TIMESTAMPTZ '2026-03-01 03:00:00+00'
+  GROUP BY user_id
+), kept AS (
+  SELECT user_id FROM (SELECT user_id, dense_rank() OVER (ORDER BY c DESC) AS r FROM counts) WHERE r <= 20
+)
+SELECT v.log_partition, v.log_offset, v.user_name, v.user_id,
+       TIMESTAMPTZ '2026-02-28 21:00:00+00' AS time_start, TIMESTAMPTZ '2026-03-01 03:00:00+00' AS time_end,
+       v.page_title
+FROM v JOIN kept USING (user_id)
+"""
