@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.functions.fields import (
+    decode_once,
     is_one_json_object,
     parse_bot_flag,
     parse_event_time,
@@ -65,9 +66,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         .when(page_id.isNull(), F.lit("missing_page_id"))
         .when(ts.isNull(), F.lit("bad_timestamp"))
     )
-    keep = [c for c in payloads.columns]
-    return parsed.select(
-        *keep,
+    return decode_once(parsed, list(payloads.columns), [
         domain.alias("domain"),
         ts.alias("rev_timestamp"),
         jc["page_title"].alias("page_title"),
@@ -77,7 +76,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         parse_bot_flag(jc["performer"]["user_is_bot"]).alias("user_is_bot"),
         jc["meta"]["id"].alias("event_id"),
         reason.alias("reason"),
-    )
+    ])
 
 
 ACCEPTED_COLUMNS = [

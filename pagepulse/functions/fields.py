@@ -6,7 +6,7 @@ and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Event times arrive as text such as 2026-02-27T13:31:42Z (UTC).
@@ -37,10 +37,29 @@ def parse_bot_flag(text: Column) -> Column:
     return F.coalesce(F.lower(text) == F.lit("true"), F.lit(False))
 
 
+JSON_WHITESPACE = " \t\n\r"
+
+
 def is_one_json_object(text: Column) -> Column:
-    """True when the text is a single JSON object with nothing after it.
+    """True when the text, without surrounding JSON white space, starts with
+    ``{`` and ends with ``}``.
 
     The JSON reader stops after the first value and ignores what follows,
-    so trailing text is caught here.
+    so trailing text is caught here. Plain prefix and suffix tests keep
+    this linear in the text length.
+    """
+    bare = F.btrim(text, F.lit(JSON_WHITESPACE))
+    return bare.startswith("{") & bare.endswith("}")
+
+
+def decode_once(frame: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
+    """Project ``fields`` (which share one parsed value) as rows that later
+    filters cannot rewrite.
+
+    A filter on a derived column is normally pushed below the projection by
+    substituting the column's expression, which would parse each JSON value
+    once per referenced field. Emitting the decoded fields through a
+    one-element ``inline`` keeps the parse below the generator, where it
+    runs once per record; filters stay above it.
     """
-    return text.rlike(r"(?s)^\s*\{.*\}\s*\z")
+    return frame.select(*keep, F.inline(F.array(F.struct(*fields))))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.functions.fields import (
+    decode_once,
     is_one_json_object,
     parse_bot_flag,
     parse_event_time,
@@ -55,9 +56,7 @@ def decode_values(records: DataFrame, value_col: str = "msg_value") -> DataFrame
         .when(parse_id(jc["page_id"]).isNull(), F.lit("missing_page_id"))
         .when(parse_event_time(jc["rev_timestamp"]).isNull(), F.lit("bad_timestamp"))
     )
-    return parsed.select(
-        *[c for c in records.columns],
-        "raw",
+    return decode_once(parsed, [*records.columns, "raw"], [
         jc["domain"].alias("domain"),
         parse_event_time(jc["rev_timestamp"]).alias("rev_timestamp"),
         jc["page_title"].alias("page_title"),
@@ -66,7 +65,7 @@ def decode_values(records: DataFrame, value_col: str = "msg_value") -> DataFrame
         jc["user_name"].alias("user_name"),
         parse_bot_flag(jc["user_is_bot"]).alias("user_is_bot"),
         reason.alias("reason"),
-    )
+    ])
 
 
 def decode_records(records: DataFrame) -> DataFrame:
