@@ -125,10 +125,20 @@ def land(decoded: DataFrame, dest: str) -> None:
     keyed.append_batch(rows, dest, keyed.new_batch_id(), partition_by=["event_date"], sort_by=["seq"])
 
 
+def stage_decoded(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
+    """Decode the log once into a written table that later steps read.
+
+    The write cuts the lineage: a lost executor later recomputes from
+    these files, not from the JSON, and each JSON value is parsed once.
+    """
+    RC.decode_values(records).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def run_land_topic_records(spark: SparkSession, root: str) -> DataFrame:
     """Land the log as a typed page-creation table; invalid records are quarantined."""
-    decoded = RC.decode_values(log_records(spark, root))
     run = new_run_dir(spark, "landed")
+    decoded = stage_decoded(spark, log_records(spark, root), f"{run}/decoded")
     quarantine(decoded, f"{run}/quarantine")
     land(decoded, f"{run}/page_creations")
     return keyed.read_batches(spark, f"{run}/page_creations", LANDED).drop(keyed.BATCH_COLUMN)
@@ -178,10 +188,7 @@ def run_build_page_tables(spark: SparkSession, root: str) -> DataFrame:
     JSON is parsed a single time.
     """
     run = new_run_dir(spark, "page_tables")
-    decoded = RC.decode_values(log_records(spark, root))
-    staged = f"{run}/decoded"
-    decoded.write.parquet(staged)
-    decoded = spark.read.parquet(staged)
+    decoded = stage_decoded(spark, log_records(spark, root), f"{run}/decoded")
     quarantine(decoded, f"{run}/quarantine")
     tables = log_tables()
     roots = {t.name: f"{run}/{t.name}" for t in tables}

@@ -37,7 +37,8 @@ def append_batch(
 ) -> str:
     """Write one batch of rows as a new batch folder of the table.
 
-    ``sort_by`` orders rows inside each file, so Parquet min/max statistics
+    Rows of a keyed table's batch must be one per key (see
+    ``operators.pages.upsert``). ``sort_by`` orders rows inside each file, so Parquet min/max statistics
     let equality lookups on those columns skip row groups.
     """
     path = f"{table_root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
@@ -83,9 +84,18 @@ def read_latest(
     rows = read_batches(spark, table_root, struct)
     if where is not None:
         rows = rows.where(where)
-    return latest_per_key(rows.drop(BATCH_COLUMN), key, order).select(
-        *[f.name for f in struct.fields]
-    )
+    columns = [f.name for f in struct.fields]
+    if len(batch_ids(rows)) <= 1:
+        # Every batch is written one row per key, so a table of one batch
+        # (a fresh or compacted table) needs no reduction and no shuffle.
+        return rows.select(*columns)
+    return latest_per_key(rows.drop(BATCH_COLUMN), key, order).select(*columns)
+
+
+def batch_ids(rows: DataFrame) -> set[str]:
+    """The batch folders a scan reads, from the file listing done at planning."""
+    marker = f"/{BATCH_COLUMN}="
+    return {p.split(marker, 1)[1].split("/", 1)[0] for p in rows.inputFiles() if marker in p}
 
 
 def compact(
