@@ -5,9 +5,9 @@ unpartitioned window moves every row into one task. Here the order column
 is cut into ranges ("buckets") computed from its minimum and maximum. Each
 bucket is scanned in parallel, and a small table with one row per bucket
 carries the total of all earlier buckets into the next. The bucket table
-has at most ``buckets`` rows, a bound fixed by the caller, so it is
-broadcast. Buckets are computed from the data values, not from partition
-ids, so a recomputed task after a lost executor gets the same answer.
+has one row per bucket, at most MAX_BUCKETS, so it is broadcast. Buckets
+are computed from the data values, not from partition ids, so a
+recomputed task after a lost executor gets the same answer.
 """
 
 from __future__ import annotations
@@ -15,10 +15,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+MIN_BUCKETS = 256
+MAX_BUCKETS = 1_000_000
 
 
-def _bucketed(df: DataFrame, order_value: Column, buckets: int) -> DataFrame:
+def bucket_count(df: DataFrame) -> int:
+    """Buckets scaled to the input: two per input split, within fixed bounds.
+
+    Input splits are sized by ``spark.sql.files.maxPartitionBytes``, so a
+    bucket holds about half a split whatever the data size; the bucket
+    table stays below MAX_BUCKETS rows and is safe to broadcast.
+    """
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, 2 * df.rdd.getNumPartitions()))
+
+
+def _bucketed(df: DataFrame, order_value: Column, buckets: int | None) -> DataFrame:
+    buckets = buckets or bucket_count(df)
     lo, hi = df.agg(F.min(order_value), F.max(order_value)).first()
     if lo is None:
         return df.withColumn("_bucket", F.lit(0).cast("long"))
@@ -26,7 +38,7 @@ def _bucketed(df: DataFrame, order_value: Column, buckets: int) -> DataFrame:
     return df.withColumn("_bucket", F.floor((order_value - F.lit(int(lo))) / F.lit(width)).cast("long"))
 
 
-def positions(df: DataFrame, order: list[str], buckets: int = DEFAULT_BUCKETS, name: str = "position") -> DataFrame:
+def positions(df: DataFrame, order: list[str], buckets: int | None = None, name: str = "position") -> DataFrame:
     """Add the 1-based position of each row in ``order`` (ascending, unique).
 
     The first order column must be numeric or a timestamp; it decides the
@@ -54,7 +66,7 @@ def positions(df: DataFrame, order: list[str], buckets: int = DEFAULT_BUCKETS, n
 
 
 def running_max_before(
-    df: DataFrame, order: str, value: str, buckets: int = DEFAULT_BUCKETS, name: str = "high_mark"
+    df: DataFrame, order: str, value: str, buckets: int | None = None, name: str = "high_mark"
 ) -> DataFrame:
     """Add, per row, the greatest ``value`` among rows with a smaller ``order``."""
     b = _bucketed(df, F.col(order), buckets)

@@ -38,12 +38,17 @@ def append_batch(
     """Write one batch of rows as a new batch folder of the table.
 
     Rows of a keyed table's batch must be one per key (see
-    ``operators.pages.upsert``). ``sort_by`` orders rows inside each file, so Parquet min/max statistics
-    let equality lookups on those columns skip row groups.
+    ``operators.pages.upsert``). With ``sort_by`` the rows are range
+    partitioned and sorted on those columns before writing: each file then
+    covers a narrow range of the lookup column, so Parquet min/max
+    statistics let an equality lookup skip whole files and row groups, and
+    a table partitioned by date gets few, evenly sized files per date
+    instead of one small file per task and date. Range bounds come from a
+    sample, so a hot value is split over several files.
     """
     path = f"{table_root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
     if sort_by:
-        rows = rows.sortWithinPartitions(*sort_by)
+        rows = rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
     writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
