@@ -311,3 +311,15 @@ def domain_volume_spikes(events: DataFrame, start, min_count: int = 10, sigmas:
         )
         .select("hour", "domain", "page_count", "baseline_mean", "baseline_stddev")
     )
+
+
+def title_prefix(title):
+    """The namespace-like prefix of a title (``Draft`` in ``Draft:X``), '' for none."""
+    return F.coalesce(F.regexp_extract(title, r"^([^:_][^:]*):", 1), F.lit(""))
+
+
+def title_prefix_counts(events: DataFrame) -> DataFrame:
+    """Records per day, domain and title prefix; a prefixless title counts under ''."""
+    return events.groupBy(
+        _day().alias("day"), "domain", title_prefix(F.col("page_title")).alias("prefix")
+    ).agg(F.count(F.lit(1)).alias("records"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -204,3 +204,35 @@ def key_conflicts(events: DataFrame) -> DataFrame:
         )
         .where(F.col("records") >= 2)
     )
+
+
+def user_page_list_chunks(spark: SparkSession, table_root: str, chunk_size: int = 1000, id_bucket: int = 1 << 20) -> DataFrame:
+    """Each account's distinct page ids, sorted, in chunks of at most ``chunk_size``.
+
+    The per-account list is cut into bounded chunks so that no row, task or
+    group holds an unbounded list, however many pages one account created.
+    Positions inside an account come from (account, id range) buckets: the
+    bucket sizes are counted first (one small row per bucket), their running
+    totals give each bucket's first position, and rows are numbered inside
+    their bucket only. ``chunk`` numbers the chunks of an account from 0.
+    """
+    ids = read_table(spark, BY_USER, table_root).select("user_id", "page_id").distinct()
+    bucketed = ids.withColumn("_b", F.floor(F.col("page_id") / F.lit(id_bucket)))
+    sizes = bucketed.groupBy("user_id", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select(
+        "user_id",
+        "_b",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy("user_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_start"),
+    )
+    within = F.row_number().over(Window.partitionBy("user_id", "_b").orderBy("page_id"))
+    ranked = bucketed.withColumn("_w", within).join(starts, ["user_id", "_b"])
+    chunked = ranked.withColumn("chunk", F.floor((F.col("_start") + F.col("_w") - 1) / F.lit(chunk_size)).cast("int"))
+    return chunked.groupBy("user_id", "chunk").agg(
+        F.array_sort(F.collect_list("page_id")).alias("page_ids"),
+        F.count(F.lit(1)).alias("pages"),
+    )

@@ -35,6 +35,10 @@ def run_hourly_domain_counts_backfill(spark: SparkSession, root: str) -> DataFra
     )
 
 
+def run_title_prefix_counts(spark: SparkSession, root: str) -> DataFrame:
+    return A.title_prefix_counts(read_page_creations(spark, root))
+
+
 def run_bot_share_by_domain_hour(spark: SparkSession, root: str) -> DataFrame:
     return A.bot_share_by_hour(read_page_creations(spark, root))
 
@@ -289,3 +293,10 @@ def run_user_activity_clusters(spark: SparkSession, root: str, k: int = 4) -> Da
     from pagepulse.operators.models import user_activity_clusters
 
     return user_activity_clusters(read_page_creations(spark, root), k)
+
+TITLE_PREFIX_COUNTS_SQL = """
+SELECT CAST(rev_timestamp AS DATE) AS day, domain,
+       coalesce(regexp_extract(page_title, '^([^:_][^:]*):', 1), '') AS prefix,
+       count(*) AS records
+FROM page_creations GROUP BY 1, 2, 3
+"""

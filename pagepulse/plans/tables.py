@@ -92,6 +92,11 @@ def run_user_page_counts(
     return PG.user_page_counts(spark, build_table(spark, root, PG.BY_TIMESTAMP), start_date, end_date)
 
 
+def run_user_page_list_chunks(spark: SparkSession, root: str, chunk_size: int = 1000) -> DataFrame:
+    """Every account's sorted page ids in bounded chunks, from pages_by_user."""
+    return PG.user_page_list_chunks(spark, build_table(spark, root, PG.BY_USER), chunk_size)
+
+
 def seq_cut_points(events: DataFrame, fractions: list[float]) -> list[int]:
     """Cut points at fractions of the highest seq (one small aggregate)."""
     top = events.agg(F.max("seq")).first()[0] or 0
@@ -224,3 +229,10 @@ SELECT page_id, domain, count(*) AS records, count(DISTINCT page_title) AS disti
        min(rev_timestamp) AS earliest_time, max(rev_timestamp) AS latest_time
 FROM page_creations GROUP BY page_id, domain HAVING count(*) >= 2
 """
+
+USER_PAGE_LIST_CHUNKS_SQL = """
+SELECT user_id, CAST((rn - 1) // 1000 AS INTEGER) AS chunk, list(page_id ORDER BY page_id) AS page_ids, count(*) AS pages
+FROM (SELECT user_id, page_id, row_number() OVER (PARTITION BY user_id ORDER BY page_id) AS rn
+      FROM (SELECT DISTINCT user_id, page_id FROM page_creations WHERE user_id IS NOT NULL))
+GROUP BY 1, 2
+"""

@@ -96,3 +96,7 @@ def test_sampled_counts_calibrated(spark):
         assert abs(by_domain_est[d] - n) <= 5 * math.sqrt(n * (1 - p) / p)
     total = sum(exact.values())
     assert abs(sum(est.values()) - total) <= 5 * math.sqrt(total * (1 - p) / p)
+
+
+def test_title_prefix_counts_match_sql(spark):
+    assert_same_rows(P.run_title_prefix_counts(spark, data_root()), P.TITLE_PREFIX_COUNTS_SQL)

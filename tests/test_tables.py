@@ -115,3 +115,16 @@ def test_page_table_changes_against_two_upserts(spark):
     )
     assert got == normalized(brute.collect())
     assert len(got) > 0
+
+
+def test_user_page_list_chunks_match_sql(spark):
+    assert_same_rows(P.run_user_page_list_chunks(spark, data_root()), P.USER_PAGE_LIST_CHUNKS_SQL)
+
+
+def test_small_chunks_concatenate_to_the_user_pages(spark):
+    root = data_root()
+    chunks = P.run_user_page_list_chunks(spark, root, chunk_size=7).where(F.col("user_id") == 1001).orderBy("chunk").collect()
+    assert all(r.pages <= 7 for r in chunks)
+    joined = [p for r in chunks for p in r.page_ids]
+    assert joined == sorted(r.page_id for r in P.run_user_page_ids(spark, root, 1001).collect())
+    assert [r.chunk for r in chunks] == list(range(len(chunks)))
