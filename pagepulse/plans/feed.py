@@ -8,6 +8,7 @@ the line was received. Rejected lines go to a quarantine with their reason.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,14 +73,19 @@ def ingest(lines: DataFrame, log_sink: str, quarantine: str, partitions: int = L
     """Append accepted payload lines to the log and rejects to the quarantine.
 
     Both writes share one batch id, so a replayed batch is recognisable in
-    both places; readers see each line once either way.
+    both places; readers see each line once either way. The parsed lines
+    are kept (memory, then local disk) for the two writes, so each payload
+    is parsed once; a lost block is recomputed from the lines.
     """
-    parsed = FD.parse_payloads(FD.payload_lines(lines))
-    batch = batch_id or keyed.new_batch_id()
-    accepted = parsed.where(F.col("reason").isNull())
-    write_topic(RC.as_log_records(accepted, partitions, "line_id", "received_at"), log_sink, batch)
-    rejects = parsed.where(F.col("reason").isNotNull()).select("line_id", "reason", "payload")
-    keyed.append_batch(rejects, quarantine, batch)
+    parsed = FD.parse_payloads(FD.payload_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch = batch_id or keyed.new_batch_id()
+        accepted = parsed.where(F.col("reason").isNull())
+        write_topic(RC.as_log_records(accepted, partitions, "line_id", "received_at"), log_sink, batch)
+        rejects = parsed.where(F.col("reason").isNotNull()).select("line_id", "reason", "payload")
+        keyed.append_batch(rejects, quarantine, batch)
+    finally:
+        parsed.unpersist()
 
 
 def log_as_feed_rows(spark: SparkSession, log_sink: str) -> DataFrame:

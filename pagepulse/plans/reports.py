@@ -153,3 +153,39 @@ FROM page_creations p JOIN ({TOP_RANKED_USERS_SQL}) t USING (user_id)
 WHERE p.rev_timestamp >= TIMESTAMPTZ '2026-02-28 21:00:00+00'
   AND p.rev_timestamp <  TIMESTAMPTZ '2026-03-01 03:00:00+00'
 """
+
+NEST_DOMAIN_REPORT_SQL = """
+WITH slots AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-02-28 21:00:00+00', TIMESTAMPTZ '2026-03-01 02:00:00+00',
+                                INTERVAL 1 HOUR)) AS time_start
+), counts AS (
+  SELECT date_trunc('hour', rev_timestamp) AS time_start, domain, count(*) AS c
+  FROM page_creations
+  WHERE rev_timestamp >= TIMESTAMPTZ '2026-02-28 21:00:00+00'
+    AND rev_timestamp <  TIMESTAMPTZ '2026-03-01 03:00:00+00'
+  GROUP BY 1, 2
+)
+SELECT s.time_start, s.time_start + INTERVAL 1 HOUR AS time_end,
+       coalesce(list(map([c.domain], [c.c]) ORDER BY c.domain) FILTER (WHERE c.domain IS NOT NULL), []) AS statistics
+FROM slots s LEFT JOIN counts c USING (time_start)
+GROUP BY 1, 2
+"""
+
+NEST_BOT_REPORT_SQL = """
+WITH slots AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-02-28 21:00:00+00', TIMESTAMPTZ '2026-03-01 02:00:00+00',
+                                INTERVAL 1 HOUR)) AS time_start
+), counts AS (
+  SELECT date_trunc('hour', rev_timestamp) AS time_start, domain, count(*) AS c
+  FROM page_creations
+  WHERE rev_timestamp >= TIMESTAMPTZ '2026-02-28 21:00:00+00'
+    AND rev_timestamp <  TIMESTAMPTZ '2026-03-01 03:00:00+00'
+    AND user_is_bot
+  GROUP BY 1, 2
+)
+SELECT s.time_start, s.time_start + INTERVAL 1 HOUR AS time_end,
+       coalesce(list({'domain': c.domain, 'created_by_bots': c.c} ORDER BY c.domain)
+                FILTER (WHERE c.domain IS NOT NULL), []) AS statistics
+FROM slots s LEFT JOIN counts c USING (time_start)
+GROUP BY 1, 2
+"""

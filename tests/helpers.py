@@ -48,12 +48,14 @@ def _norm(v):
         return ("f", round(float(v), 9))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return ("b", bytes(v))
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return ("m", tuple(sorted((_norm(k), _norm(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if hasattr(v, "asDict"):
-        return ("l", tuple(_norm(x) for x in v))
+        return _norm(v.asDict())
     if isinstance(v, bool):
         return ("bool", v)
     if isinstance(v, int):

@@ -15,6 +15,8 @@ CASES = [
     (TP.run_land_topic_records, TP.LAND_TOPIC_RECORDS_SQL),
     (TP.run_build_page_tables, TP.BUILD_PAGE_TABLES_SQL),
     (TP.run_top_users_report, TP.TOP_USERS_REPORT_SQL),
+    (TP.run_domain_hourly_report, TP.DOMAIN_HOURLY_REPORT_SQL),
+    (TP.run_bot_hourly_report, TP.BOT_HOURLY_REPORT_SQL),
     (FE.run_read_feed_lines, FE.READ_FEED_LINES_SQL),
     (FE.run_feed_payloads, FE.FEED_PAYLOADS_SQL),
     (FE.run_parse_feed_payloads, FE.PARSE_FEED_PAYLOADS_SQL),

@@ -108,3 +108,8 @@ def test_bot_counts_never_exceed_page_counts(spark):
         F.col("page_count").isNull() | (F.col("created_by_bots") > F.col("page_count"))
     )
     assert bad.count() == 0
+
+
+def test_nested_reports_match_sql(spark):
+    assert_same_rows(P.run_nest_domain_report(spark, data_root()), P.NEST_DOMAIN_REPORT_SQL)
+    assert_same_rows(P.run_nest_bot_report(spark, data_root()), P.NEST_BOT_REPORT_SQL)
