@@ -31,7 +31,11 @@ def work_dir(spark: SparkSession) -> str:
     visible to every executor and is lost with its machine.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = (
+        sc.getConf().get("spark.checkpoint.dir", None)
+        or sc.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+    )
     if configured:
         return configured.rstrip("/")
     if not sc.master.startswith("local"):

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from pagepulse import schema
 from pagepulse.functions import feed as FD
 from pagepulse.functions import records as RC
 from pagepulse.operators import pages as PG
@@ -51,6 +52,25 @@ def read_stream(spark: SparkSession, source: str, struct: T.StructType, files_pe
     return reader.parquet(source)
 
 
+def read_topic_stream(spark: SparkSession, options: dict[str, str], starting_offsets: str = "earliest") -> DataFrame:
+    """The message log read continuously from Kafka, under the log's column names.
+
+    Needs the Kafka connector on the classpath; ``options`` holds the
+    connector options (``kafka.bootstrap.servers``, ``subscribe``).
+    """
+    configure(spark)
+    df = (
+        spark.readStream.format("kafka")
+        .options(**options)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    renames = {"partition": "log_partition", "offset": "log_offset", "timestamp": "log_time", "key": "msg_key", "value": "msg_value"}
+    for old, new in renames.items():
+        df = df.withColumnRenamed(old, new)
+    return df.select(*[f.name for f in schema.TOPIC_RECORDS.fields])
+
+
 def _start(frame: DataFrame, checkpoint: str, handle, mode: str = "append", available_now: bool = True) -> StreamingQuery:
     writer = frame.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -157,6 +177,26 @@ def read_page_tables(spark: SparkSession, root: str) -> DataFrame:
     return topic_plans.tables_as_rows(spark, tables, {t.name: f"{root}/{t.name}" for t in tables})
 
 
+def stream_page_tables(events: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Fan canonical rows out to the three keyed tables, micro-batch by micro-batch.
+
+    The batch is kept in memory for the three upserts. While a batch is
+    being written the tables can disagree; after it ends they agree, and a
+    replayed batch writes rows equal to ones present.
+    """
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        rows = batch.persist()
+        try:
+            bid = keyed.new_batch_id(epoch)
+            for t in PG.TABLES:
+                PG.upsert(rows, t, f"{root}/{t.name}", bid)
+        finally:
+            rows.unpersist()
+
+    return _start(events, checkpoint, handle, "append", available_now)
+
+
 # Reject counts ----------------------------------------------------------------------
 
 REJECT_SINK = T.StructType(
@@ -268,7 +308,7 @@ REPORT_SINK = T.StructType(
         T.StructField("report_id", T.StringType()),
     ]
 )
-LANDED = T.StructType(list(PG.schema.PAGE_CREATIONS.fields) + [T.StructField("event_date", T.DateType())])
+LANDED = T.StructType(list(schema.PAGE_CREATIONS.fields) + [T.StructField("event_date", T.DateType())])
 
 
 def stream_top_user_pages(

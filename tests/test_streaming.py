@@ -71,3 +71,15 @@ def test_pages_by_timestamp_stream_replay_changes_nothing(spark):
     got = sorted((str(r.event_date), r.user_id, r.name, r.page_count) for r in jobs.user_daily_counts(spark, f"{run}/table").collect())
     assert got == [("2024-01-01", 10, "u10", 3), ("2024-01-01", 20, "u20", 2), ("2024-01-02", 30, "u30", 3)]
     assert len(EDGE_ROWS) == 10
+
+
+def test_page_tables_stream_equals_batch_upserts(spark):
+    from pagepulse.operators import pages as PG
+
+    batches = [by_seq(spark, 1, 4), by_seq(spark, 5, 7), by_seq(spark, 8, 10), by_seq(spark, 5, 7)]
+    run = run_batches(spark, batches, lambda s, run, ck: jobs.stream_page_tables(s, f"{run}/tables", ck))
+    for table in PG.TABLES:
+        batch_root = new_run_dir(spark, table.name)
+        PG.upsert(edge_events(spark), table, batch_root)
+        streamed = PG.read_table(spark, table, f"{run}/tables/{table.name}")
+        assert normalized(streamed.collect()) == normalized(PG.read_table(spark, table, batch_root).collect())
