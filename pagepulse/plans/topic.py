@@ -196,7 +196,7 @@ def run_build_page_tables(spark: SparkSession, root: str) -> DataFrame:
     return tables_as_rows(spark, tables, roots)
 
 
-def _report_from_json(spark: SparkSession, report: DataFrame, struct: T.StructType, folder: str, keep: list[str] | None = None) -> DataFrame:
+def _report_from_json(spark: SparkSession, report: DataFrame, struct: T.StructType, folder: str) -> DataFrame:
     """Render a report as JSON documents, store them and parse them back.
 
     What comes back is what a client of the JSON reply would see.

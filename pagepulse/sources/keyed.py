@@ -14,7 +14,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagepulse.operators.latest import latest_per_key
@@ -117,11 +116,3 @@ def compact(
     latest = read_latest(spark, table_root, struct, key, order)
     append_batch(latest, new_root, new_batch_id(), partition_by, sort_by)
     return new_root
-
-
-def empty_frame(spark: SparkSession, struct: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], struct)
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)

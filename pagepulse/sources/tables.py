@@ -9,7 +9,6 @@ filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagepulse import schema
 from pagepulse.session import configure
@@ -44,12 +43,3 @@ def distinct_records(records: DataFrame) -> DataFrame:
     one row per task in the shuffle.
     """
     return records.dropDuplicates(["log_partition", "log_offset"])
-
-
-def empty_like(spark: SparkSession, struct) -> DataFrame:
-    return spark.createDataFrame([], struct)
-
-
-def event_date(col: str = "rev_timestamp"):
-    """UTC calendar date of an event time (the session clock is UTC)."""
-    return F.to_date(F.col(col))
