@@ -99,3 +99,44 @@ def resent_events(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+def connection_health(lines: DataFrame) -> DataFrame:
+    """Per feed connection: receipt span, lines, payloads, rejects, resent
+    events and whether the connection ended in a cut-off payload.
+
+    An event counts as resent on a connection when its first delivery (by
+    line id) was on another connection; the per-event first delivery is a
+    grouped aggregate joined back by event id.
+    """
+    spans = lines.groupBy("connection_id").agg(
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    parsed = FD.parse_payloads(FD.payload_lines(lines))
+    first = (
+        parsed.where(F.col("event_id").isNotNull() & (F.coalesce(F.col("reason"), F.lit("")) != F.lit("malformed_json")))
+        .groupBy("event_id")
+        .agg(F.min_by("connection_id", "line_id").alias("_first_connection"))
+    )
+    marked = parsed.join(first, "event_id", "left").withColumn(
+        "_resent",
+        F.col("_first_connection").isNotNull() & (F.col("_first_connection") != F.col("connection_id")),
+    )
+    per_connection = marked.groupBy("connection_id").agg(
+        F.count(F.lit(1)).alias("payloads"),
+        F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rejected"),
+        F.count(F.when(F.col("_resent"), F.lit(1))).alias("resent"),
+        (F.coalesce(F.max_by("reason", "line_id"), F.lit("")) == F.lit("malformed_json")).alias("ends_cut_off"),
+    )
+    return spans.join(per_connection, "connection_id", "left").select(
+        "connection_id",
+        "first_received",
+        "last_received",
+        "lines",
+        F.coalesce("payloads", F.lit(0)).alias("payloads"),
+        F.coalesce("rejected", F.lit(0)).alias("rejected"),
+        F.coalesce("resent", F.lit(0)).alias("resent"),
+        F.coalesce("ends_cut_off", F.lit(False)).alias("ends_cut_off"),
+    )

@@ -69,6 +69,11 @@ def run_feed_resent_events(spark: SparkSession, root: str) -> DataFrame:
     return LA.resent_events(read_feed_lines(spark, root))
 
 
+def run_feed_connection_health(spark: SparkSession, root: str) -> DataFrame:
+    """Health of every feed connection: span, volume, rejects, resends, cut-off end."""
+    return LA.connection_health(read_feed_lines(spark, root))
+
+
 def ingest(lines: DataFrame, log_sink: str, quarantine: str, partitions: int = LOG_PARTITIONS, batch_id: str | None = None) -> None:
     """Append accepted payload lines to the log and rejects to the quarantine.
 
@@ -228,3 +233,26 @@ SELECT 'by_timestamp', page_id, CAST(NULL AS VARCHAR), arg_max_null(user_id, lin
        arg_max_null(page_title, line_id), CAST(NULL AS BOOLEAN), max(line_id)
 FROM v GROUP BY page_id, rev_timestamp
 """
+
+FEED_CONNECTION_HEALTH_SQL = f"""
+WITH p AS (SELECT * FROM ({PARSED_FEED_SQL})),
+first AS (
+  SELECT event_id, arg_min(connection_id, line_id) AS first_connection
+  FROM p WHERE is_object AND event_id IS NOT NULL GROUP BY event_id
+),
+per_connection AS (
+  SELECT p.connection_id, count(*) AS payloads,
+         count(*) FILTER (WHERE p.reason IS NOT NULL) AS rejected,
+         count(*) FILTER (WHERE f.first_connection IS NOT NULL AND f.first_connection <> p.connection_id) AS resent,
+         coalesce(arg_max_null(p.reason, p.line_id), '') = 'malformed_json' AS ends_cut_off
+  FROM p LEFT JOIN first f USING (event_id) GROUP BY p.connection_id
+),
+spans AS (
+  SELECT connection_id, min(received_at) AS first_received, max(received_at) AS last_received, count(*) AS lines
+  FROM feed_lines GROUP BY connection_id
+)
+SELECT s.connection_id, s.first_received, s.last_received, s.lines,
+       coalesce(c.payloads, 0) AS payloads, coalesce(c.rejected, 0) AS rejected,
+       coalesce(c.resent, 0) AS resent, coalesce(c.ends_cut_off, false) AS ends_cut_off
+FROM spans s LEFT JOIN per_connection c USING (connection_id)
+"""

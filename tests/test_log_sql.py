@@ -22,6 +22,7 @@ CASES = [
     (FE.run_parse_feed_payloads, FE.PARSE_FEED_PAYLOADS_SQL),
     (FE.run_feed_rejects, FE.FEED_REJECTS_SQL),
     (FE.run_feed_resent_events, FE.FEED_RESENT_EVENTS_SQL),
+    (FE.run_feed_connection_health, FE.FEED_CONNECTION_HEALTH_SQL),
     (FE.run_feed_line_kinds, FE.FEED_LINE_KINDS_SQL),
     (FE.run_extract_text_fields, FE.EXTRACT_TEXT_FIELDS_SQL),
     (FE.run_extract_scalar_fields, FE.EXTRACT_SCALAR_FIELDS_SQL),
