@@ -60,6 +60,35 @@ def arrival_delay(records: DataFrame) -> DataFrame:
     )
 
 
+def delay_percentiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 99th percentile of the delay from event time
+    to log time of valid records, per domain and event hour.
+
+    Each task keeps one bounded quantile sketch per group and the sketches
+    merge after the shuffle, so a domain with a third of the log costs one
+    sketch per task, never its rows in one place. Each value is a delay
+    that occurs, within a rank error of 1/``accuracy`` of the group's
+    records (exact for groups smaller than ``accuracy``).
+    """
+    valid = decode_values(records).where(F.col("reason").isNull())
+    delay = (F.unix_micros("log_time") - F.unix_micros("rev_timestamp")) / F.lit(1_000_000.0)
+    found = (
+        valid.select("domain", F.date_trunc("hour", "rev_timestamp").alias("hour"), delay.alias("_delay"))
+        .groupBy("domain", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.percentile_approx("_delay", [0.5, 0.99], accuracy).alias("_q"),
+        )
+    )
+    return found.select(
+        "domain",
+        "hour",
+        "records",
+        F.col("_q")[0].alias("median_delay_seconds"),
+        F.col("_q")[1].alias("p99_delay_seconds"),
+    )
+
+
 def key_mismatches(records: DataFrame) -> DataFrame:
     """Keyed valid records whose key text differs from the decoded page id."""
     valid = decode_values(records.where(F.col("msg_key").isNotNull())).where(F.col("reason").isNull())

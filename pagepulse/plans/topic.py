@@ -95,6 +95,11 @@ def run_topic_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
     return LA.arrival_delay(log_records(spark, root))
 
 
+def run_hourly_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Typical and tail arrival delay of valid log records per domain and event hour."""
+    return LA.delay_percentiles(log_records(spark, root))
+
+
 def run_topic_key_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return LA.key_mismatches(log_records(spark, root))
 

@@ -1,6 +1,9 @@
+import math
+from datetime import datetime, timezone
+
 import pytest
 
-from helpers import assert_same_rows, data_root
+from helpers import assert_same_rows, data_root, duck
 from pagepulse.plans import feed as FE
 from pagepulse.plans import topic as TP
 
@@ -35,3 +38,30 @@ CASES = [
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_sql(spark, job, sql, sf):
     assert_same_rows(job(spark, data_root(sf)), sql, sf)
+
+
+def _naive_utc(t: datetime) -> datetime:
+    return t.astimezone(timezone.utc).replace(tzinfo=None) if t.tzinfo else t
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_delay_percentiles_match_exact_ranks(spark, sf):
+    # Brute force: every group's delays, sorted, from the log decoding rules in SQL.
+    exact = {
+        (d, _naive_utc(h)): v
+        for d, h, v in duck(sf).execute(f"""
+            SELECT domain, date_trunc('hour', rev_timestamp),
+                   list((epoch_us(log_time) - epoch_us(rev_timestamp)) / 1000000.0 ORDER BY log_time, rev_timestamp)
+            FROM ({TP.DECODED_LOG_SQL}) WHERE reason IS NULL GROUP BY 1, 2
+        """).fetchall()
+    }
+    rows = TP.run_hourly_delay_percentiles(spark, data_root(sf)).collect()
+    assert rows and len(rows) == len(exact)
+    for r in rows:
+        values = sorted(exact[(r.domain, _naive_utc(r.hour))])
+        n = len(values)
+        assert r.records == n
+        for q, got in ((0.5, r.median_delay_seconds), (0.99, r.p99_delay_seconds)):
+            ranks = [i + 1 for i, v in enumerate(values) if math.isclose(v, got, abs_tol=1e-6)]
+            assert ranks, (r, q)
+            assert min(abs(x - q * n) for x in ranks) <= n / 10_000 + 1, (r, q)
