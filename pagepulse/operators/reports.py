@@ -138,23 +138,39 @@ def nest_domain_report(counts: DataFrame, as_of, hours: int = 6) -> DataFrame:
     per-slot lists hold one entry per domain, so they are bounded by the
     number of domains, not by the number of records.
     """
-    spark = counts.sparkSession
+    return _nest_domain_counts(counts, hour_slots(counts.sparkSession, as_of, hours))
+
+
+def _nest_domain_counts(counts: DataFrame, slots: DataFrame) -> DataFrame:
     per_slot = counts.groupBy("time_start").agg(
         F.array_sort(F.collect_list(F.struct("domain", "page_count"))).alias("_items")
     )
     maps = F.transform(F.col("_items"), lambda s: F.create_map(s["domain"], s["page_count"]))
     empty = F.array().cast(T.ArrayType(T.MapType(T.StringType(), T.LongType())))
-    return (
-        hour_slots(spark, as_of, hours)
-        .join(per_slot, "time_start", "left")
-        .select(
-            "time_start",
-            "time_end",
-            F.coalesce(maps, empty).alias("statistics"),
-        )
+    return slots.join(per_slot, "time_start", "left").select(
+        "time_start",
+        "time_end",
+        F.coalesce(maps, empty).alias("statistics"),
     )
 
 
+def nest_domain_report_history(events: DataFrame) -> DataFrame:
+    """The nested domain report for every hour from the first to the last
+    event hour of the log, empty hours included.
+
+    The hour slots are generated from the log's own time span inside the
+    plan (one row per hour of the span, not per record), so no bound
+    passes through the driver. Rows without a domain cannot be a map key
+    and are left out; rows without an event time fall in no hour.
+    """
+    counts = _hourly(events.where(F.col("domain").isNotNull()), "page_count")
+    span = counts.agg(F.min("time_start").alias("lo"), F.max("time_start").alias("hi"))
+    slots = span.where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("time_start")
+    ).select("time_start", (F.col("time_start") + F.expr("INTERVAL 1 HOUR")).alias("time_end"))
+    return _nest_domain_counts(counts, slots)
+
+
 BOT_ITEM = T.StructType(
     [T.StructField("domain", T.StringType()), T.StructField("created_by_bots", T.LongType())]
 )

@@ -79,6 +79,11 @@ def run_nest_domain_report(
     return R.nest_domain_report(counts, as_of, hours)
 
 
+def run_nest_domain_report_history(spark: SparkSession, root: str) -> DataFrame:
+    """The nested domain report for every hour the log spans, for report archives."""
+    return R.nest_domain_report_history(read_page_creations(spark, root))
+
+
 def run_nest_bot_report(
     spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = DEFAULT_HOURS
 ) -> DataFrame:
@@ -171,6 +176,22 @@ FROM slots s LEFT JOIN counts c USING (time_start)
 GROUP BY 1, 2
 """
 
+NEST_DOMAIN_REPORT_HISTORY_SQL = """
+WITH counts AS (
+  SELECT date_trunc('hour', rev_timestamp) AS time_start, domain, count(*) AS c
+  FROM page_creations
+  WHERE domain IS NOT NULL AND rev_timestamp IS NOT NULL
+  GROUP BY 1, 2
+), slots AS (
+  SELECT unnest(generate_series(min(time_start), max(time_start), INTERVAL 1 HOUR)) AS time_start
+  FROM counts
+)
+SELECT s.time_start, s.time_start + INTERVAL 1 HOUR AS time_end,
+       coalesce(list(map([coalesce(c.domain, '')], [c.c]) ORDER BY c.domain) FILTER (WHERE c.domain IS NOT NULL), []) AS statistics
+FROM slots s LEFT JOIN counts c USING (time_start)
+GROUP BY 1, 2
+"""
+
 NEST_BOT_REPORT_SQL = """
 WITH slots AS (
   SELECT unnest(generate_series(TIMESTAMPTZ '2026-02-28 21:00:00+00', TIMESTAMPTZ '2026-03-01 02:00:00+00',

@@ -1,5 +1,6 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, data_root
@@ -113,3 +114,24 @@ def test_bot_counts_never_exceed_page_counts(spark):
 def test_nested_reports_match_sql(spark):
     assert_same_rows(P.run_nest_domain_report(spark, data_root()), P.NEST_DOMAIN_REPORT_SQL)
     assert_same_rows(P.run_nest_bot_report(spark, data_root()), P.NEST_BOT_REPORT_SQL)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_report_history_matches_sql(spark, sf):
+    assert_same_rows(P.run_nest_domain_report_history(spark, data_root(sf)), P.NEST_DOMAIN_REPORT_HISTORY_SQL, sf)
+
+
+def test_report_history_keeps_empty_hours_and_skips_odd_rows(spark):
+    t = datetime(2026, 3, 1, 10, 5)
+    rows = [
+        ("b.example", t),
+        ("a.example", t + timedelta(minutes=20)),
+        ("a.example", t + timedelta(minutes=30)),
+        ("a.example", t + timedelta(hours=2)),
+        (None, t + timedelta(hours=5)),
+        ("c.example", None),
+    ]
+    events = spark.createDataFrame(rows, "domain string, rev_timestamp timestamp")
+    got = R.nest_domain_report_history(events).orderBy("time_start").collect()
+    assert [r.time_start for r in got] == [datetime(2026, 3, 1, h) for h in (10, 11, 12)]
+    assert [r.statistics for r in got] == [[{"a.example": 2}, {"b.example": 1}], [], [{"a.example": 1}]]
