@@ -21,14 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm.tables import stage, text_steps
+from pagepulse.llm.tables import row_ids, stage, text_steps
 from pagepulse.llm.words import NOT_SPACE, Words, words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Stands for a missing doc_id: such documents come after all others.
 LAST = (1 << 63) - 1
-#: ``slot`` is the range; ``known`` rows hold places that need no lookup.
-PACKED = "slot int, known boolean, docs binary, first binary, gaps binary, hashes binary"
+#: The words of one ``step`` of texts: their documents' ids and first words, the places asked for, and their
+#: hashes. ``slot`` is the range of the hashes; rows without hashes hold places that need no lookup.
+PACKED = "slot int, step long, docs binary, first binary, gaps binary, hashes binary"
+ANSWERED = "step long, docs binary, first binary, gaps binary"
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -40,20 +42,20 @@ def _unplaned(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
-def _packed(ids: np.ndarray, words: Words, at: np.ndarray, hashes: np.ndarray, known: np.ndarray, slots: int, kind: str) -> pa.RecordBatch:
+def _packed(step: int, ids: np.ndarray, words: Words, at: np.ndarray, hashes: np.ndarray, known: np.ndarray, slots: int, kind: str) -> pa.RecordBatch:
     """A row for each range of hash values, and one for the ``known`` places."""
     slot = ((hashes >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)).astype(np.int32)
     order = np.argsort(slot, kind="stable")
     cuts = np.searchsorted(slot[order], np.arange(slots + 1))
     docs, first = ids.astype("<i8").tobytes(), words.first.astype("<u4").tobytes()
-    rows = [(n, False, at[order[a:b]], hashes[order[a:b]].astype(kind).tobytes()) for n, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    rows = [(n, at[order[a:b]], hashes[order[a:b]].astype(kind).tobytes()) for n, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     if len(known):
-        rows.append((int(known[0]) % slots, True, known, b""))
-    slot_, known_, places, keys = zip(*rows) if rows else ((), (), (), ())
+        rows.append((step % slots, known, None))
+    slot_, places, keys = zip(*rows) if rows else ((), (), ())
     gaps = [_planes(np.diff(p, prepend=0)) for p in places]
-    columns = [pa.array(slot_, pa.int32()), pa.array(known_, pa.bool_())]
+    columns = [pa.array(slot_, pa.int32()), pa.array([step] * len(rows), pa.int64())]
     columns += [pa.array(c, pa.binary()) for c in ([docs] * len(rows), [first] * len(rows), gaps, keys)]
-    return pa.RecordBatch.from_arrays(columns, names=["slot", "known", "docs", "first", "gaps", "hashes"])
+    return pa.RecordBatch.from_arrays(columns, names=["slot", "step", "docs", "first", "gaps", "hashes"])
 
 
 def _runs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,31 +86,39 @@ def _later_windows(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return order[ids[order] > ids[order[first]][run]] if len(first) else order
 
 
-def _by_document(ids: np.ndarray, places: np.ndarray) -> pa.Table:
-    """One row for each document with its places."""
-    order = np.argsort(ids, kind="stable")
-    ids, places = ids[order], places[order]
-    new = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else np.zeros(0, np.int64)
-    lists = pa.ListArray.from_arrays(np.append(new, len(ids)).astype(np.int32), pa.array(places.astype(np.int32)))
-    return pa.table({"doc": pa.array(ids[new]), "places": lists})
-
-
 def _lookup(packed: DataFrame, kind: str, find) -> DataFrame:
     """Compare the hashes of each range; ``find`` picks rows by (keys, ids, places). Returns doc and its places."""
 
     def compare(table: pa.Table) -> pa.Table:
-        parts = []
-        for known, docs, first, gaps, keys in zip(*(table.column(c).to_pylist() for c in ("known", "docs", "first", "gaps", "hashes"))):
-            at, first = np.cumsum(_unplaned(gaps)), np.frombuffer(first, "<u4").astype(np.int64)
+        rows = table.select(["step", "docs", "first", "gaps", "hashes"]).to_pylist()
+        asked = [r for r in rows if r["hashes"] is not None]
+        keys, ids, places, words = [np.zeros(0, kind)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+        for r in asked:
+            at, first = np.cumsum(_unplaned(r["gaps"])), np.frombuffer(r["first"], "<u4").astype(np.int64)
             doc = np.searchsorted(first, at, side="right") - 1
-            parts.append((known, np.frombuffer(docs, "<i8")[doc], at - first[doc], np.frombuffer(keys, kind)))
-        told = [p for p in parts if p[0]]
-        asked = [p for p in parts if not p[0]]
-        ids, places = (np.concatenate([np.zeros(0, np.int64), *(p[n] for p in asked)]) for n in (1, 2))
-        found = find(np.concatenate([np.zeros(0, kind), *(p[3] for p in asked)]), ids, places)
-        return _by_document(*(np.concatenate([x[found], *(p[n] for p in told)]) for n, x in ((1, ids), (2, places))))
-
-    found = packed.groupBy("slot").applyInArrow(compare, "doc long, places array<int>")
+            keys.append(np.frombuffer(r["hashes"], kind))
+            ids.append(np.frombuffer(r["docs"], "<i8")[doc])
+            places.append(at - first[doc])
+            words.append(at)
+        found = np.sort(find(*map(np.concatenate, (keys, ids, places))))
+        ends = np.cumsum([0, *map(len, words)])
+        cuts = np.searchsorted(found, ends)
+        for r, at, start, a, b in zip(asked, words, ends, cuts, cuts[1:]):
+            r["gaps"] = _planes(np.diff(at[found[a:b] - start], prepend=0))
+        answers = [r for r in rows if r["gaps"]]
+        return pa.table({c: pa.array([r[c] for r in answers], pa.int64() if c == "step" else pa.binary()) for c in ("step", "docs", "first", "gaps")})
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, first = (np.frombuffer(table.column(c)[0].as_py(), kind) for c, kind in (("docs", "<i8"), ("first", "<u4")))
+        at = np.unique(np.concatenate([np.cumsum(_unplaned(g)) for g in table.column("gaps").to_pylist()]))
+        cuts = np.searchsorted(at, first).astype(np.int32)
+        places = at - np.repeat(first[:-1].astype(np.int64), np.diff(cuts))
+        lists = pa.ListArray.from_arrays(cuts, pa.array(places.astype(np.int32)))
+        return pa.table({"doc": pa.array(ids), "places": lists}).filter(pa.array(np.diff(cuts) > 0))
+
+    # answers go back packed by step, so that each document gets one row and not one for each range
+    answers = packed.groupBy("slot").applyInArrow(compare, ANSWERED)
+    found = answers.groupBy("step").applyInArrow(gather, "doc long, places array<int>")
     return found.groupBy("doc").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
@@ -117,7 +127,7 @@ def repeated_windows(spark: SparkSession, texts: DataFrame, window: int, slots:
     block = (window + 1) // 2
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_steps(batches):
+        for step, batch in enumerate(text_steps(batches)):
             words, ids = words_of(batch.column(1), NOT_SPACE), batch.column(0).to_numpy()
             at, hashes = words.windows(block)
             of = words.text[at]
@@ -126,13 +136,13 @@ def repeated_windows(spark: SparkSession, texts: DataFrame, window: int, slots:
             ask = np.ones(len(at), bool)
             ask[known] = False
             ask[one] = True
-            yield _packed(ids, words, at[ask], hashes[ask], np.sort(at[known]), slots, "<u4")
+            yield _packed(row_ids(step, 1)[0], ids, words, at[ask], hashes[ask], np.sort(at[known]), slots, "<u4")
 
     hits = _lookup(texts.mapInArrow(probes, PACKED), "<u4", lambda keys, ids, places: _shared_blocks(keys, ids, places, block)[0])
     hits = stage(spark, hits, "hits")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_steps(b.filter(b.column(2).is_valid()) for b in batches):
+        for step, batch in enumerate(text_steps(b.filter(b.column(2).is_valid()) for b in batches)):
             words, ids = words_of(batch.column(1), NOT_SPACE), batch.column(0).to_numpy()
             lists = batch.column(2)
             doc = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy(zero_copy_only=False))
@@ -147,7 +157,7 @@ def repeated_windows(spark: SparkSession, texts: DataFrame, window: int, slots:
             known = _later_windows(hashes, ids[words.text[at]])
             ask = np.ones(len(at), bool)
             ask[known] = False
-            yield _packed(ids, words, at[ask], hashes[ask], np.sort(at[known]), slots, "<u8")
+            yield _packed(row_ids(step, 1)[0], ids, words, at[ask], hashes[ask], np.sort(at[known]), slots, "<u8")
 
     # a left join, so that its shuffle of the texts also serves the one that removes the words
     near = texts.join(hits, "doc", "left").select("doc", "text", "places")
