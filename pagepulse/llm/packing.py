@@ -16,6 +16,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from pagepulse.llm.tables import number_within, text_steps
 #: Ends each document.
 END_ID = 2
 #: Words whose ids a worker remembers before it starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 
 
 class Encoder:
@@ -73,6 +74,12 @@ class Encoder:
         return [next(first) if p is None else next(first) + b"".join(map(known, p[1:])) for p in parts]
 
 
+@cache
+def _encoder(path: str) -> Encoder:
+    """One encoder for each worker, which keeps its words from task to task."""
+    return Encoder(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024) -> DataFrame:
     """doc_id, piece, start and ids (binary, 4 bytes each) of each document's pieces.
 
@@ -83,7 +90,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024) -> DataF
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(tokenizer)
+        encode = _encoder(tokenizer)
         for batch in text_steps(batches):
             rows = []
             for doc, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
