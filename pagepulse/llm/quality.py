@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm.tables import labelled_sample, text_steps
+from pagepulse.llm.tables import labelled_sample, stage, text_steps
 from pagepulse.llm.words import NOT_SPACE, Words, mixed, words_of
 
 SIZE = 1 << 16
@@ -96,10 +96,12 @@ def fit_ordinal(row: np.ndarray, feature: np.ndarray, value: np.ndarray, grade:
     return OrdinalModel(weights, order(free))
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, grades: DataFrame, sample_rows: int = 10_000) -> OrdinalModel:
-    """Fit on about ``sample_rows`` of ``grades`` (doc_id, grade from 0); the features of the sample go to the driver.
+def quality_model(spark: SparkSession, docs: DataFrame, grades: DataFrame, sample_rows: int = 5_000) -> OrdinalModel:
+    """Fit on about ``sample_rows`` of ``grades`` (doc_id, grade from 0).
 
-    Rows without a grade are left out. Without any, every text has an even chance.
+    All tasks compute features, and one task fits the model to those of the
+    sample, whose size doesn't follow the input. Rows without a grade are left
+    out. Without any, every text has an even chance.
     """
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,13 +115,22 @@ def quality_model(spark: SparkSession, docs: DataFrame, grades: DataFrame, sampl
             lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in ((keys % SIZE).astype(np.int32), values)]
             yield pa.RecordBatch.from_arrays([batch.column(1), *lists], names=["grade", "feature", "value"])
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("grade", pa.int32()), ("feature", pa.list_(pa.int32())), ("value", pa.list_(pa.float32()))]))
+        if not len(rows):
+            return
+        feature, value = (rows[c].combine_chunks() for c in ("feature", "value"))
+        row = np.repeat(np.arange(len(rows), dtype=np.int32), feature.value_lengths().to_numpy(zero_copy_only=False))
+        model = fit_ordinal(row, feature.flatten().to_numpy(), value.flatten().to_numpy(), rows["grade"].to_numpy())
+        parts = [pa.array([x.astype("<f8").tobytes()]) for x in (model.weights, model.cuts)]
+        yield pa.RecordBatch.from_arrays(parts, names=["weights", "cuts"])
+
     rows = labelled_sample(docs, grades.where("grade is not null").select("doc_id", F.col("grade").cast("int").alias("grade")), sample_rows)
-    found = rows.select("text", "grade").mapInArrow(sparse, "grade int, feature array<int>, value array<float>").toPandas()
-    if not len(found):
+    found = stage(spark, rows.select("text", "grade").mapInArrow(sparse, "grade int, feature array<int>, value array<float>"), "quality-features")
+    fitted = found.coalesce(1).mapInArrow(fit, "weights binary, cuts binary").collect()
+    if not fitted:
         return OrdinalModel(np.zeros(SIZE), np.zeros(1))
-    row = np.repeat(np.arange(len(found)), found["feature"].map(len))
-    feature, value = (np.concatenate(found[c].tolist()) for c in ("feature", "value"))
-    return fit_ordinal(row, feature.astype(np.int64), value, found["grade"].to_numpy())
+    return OrdinalModel(*(np.frombuffer(x, "<f8") for x in fitted[0]))
 
 
 def grades_of(labels: DataFrame) -> DataFrame:
