@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pagepulse.functions.fields import (
     decode_once,
     is_one_json_object,
+    json_objects,
     parse_bot_flag,
     parse_event_time,
     parse_id,
@@ -21,8 +22,6 @@ from pagepulse.schema import FEED_PAYLOAD
 
 PAYLOAD_PREFIX = "data:"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-
 # Reject reasons of feed payloads, in the order they are checked.
 FEED_REJECT_REASONS = ["malformed_json", "missing_domain", "missing_page_id", "bad_timestamp"]
 
@@ -49,19 +48,13 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     ``reason`` is null for an accepted payload; otherwise the first failing
     check of FEED_REJECT_REASONS.
     """
-    j = F.from_json(F.col("payload"), FEED_PAYLOAD, _JSON_OPTIONS)
-    parsed = payloads.withColumn("_j", j)
-    jc = F.col("_j")
+    parsed = payloads.withColumn("_j", json_objects(F.col("payload"), FEED_PAYLOAD))
+    jc = F.get("_j", F.lit(0))
     domain = jc["meta"]["domain"]
     page_id = parse_id(jc["page_id"])
     ts = parse_event_time(jc["rev_timestamp"])
     reason = (
-        F.when(
-            jc.isNull()
-            | jc["_corrupt_record"].isNotNull()
-            | ~is_one_json_object(F.col("payload")),
-            F.lit("malformed_json"),
-        )
+        F.when(~is_one_json_object(F.col("payload"), F.col("_j")), F.lit("malformed_json"))
         .when(domain.isNull() | (domain == F.lit("")), F.lit("missing_domain"))
         .when(page_id.isNull(), F.lit("missing_page_id"))
         .when(ts.isNull(), F.lit("bad_timestamp"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Event times arrive as text such as 2026-02-27T13:31:42Z (UTC).
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
@@ -28,8 +29,8 @@ def parse_event_time(text: Column) -> Column:
 
 
 def parse_id(text: Column) -> Column:
-    """Decimal-digit text (a JSON integer read as text) as BIGINT, else null."""
-    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+    """A JSON integer read as text as BIGINT, else null."""
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def parse_bot_flag(text: Column) -> Column:
@@ -40,16 +41,22 @@ def parse_bot_flag(text: Column) -> Column:
 JSON_WHITESPACE = " \t\n\r"
 
 
-def is_one_json_object(text: Column) -> Column:
-    """True when the text, without surrounding JSON white space, starts with
-    ``{`` and ends with ``}``.
+def json_objects(text: Column, fields: T.StructType) -> Column:
+    """All objects of ``text``, read as the items of one JSON array.
 
-    The JSON reader stops after the first value and ignores what follows,
-    so trailing text is caught here. Plain prefix and suffix tests keep
-    this linear in the text length.
+    The JSON reader stops after the first value and ignores what follows. In
+    an array nothing can follow unnoticed: a second object is a second item,
+    and anything else makes the array unreadable, which gives null.
     """
+    array = F.concat(F.lit("["), text, F.lit("]"))
+    return F.from_json(array, T.ArrayType(fields), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+
+
+def is_one_json_object(text: Column, objects: Column) -> Column:
+    """True when ``text`` is one complete JSON object, given its ``json_objects``."""
     bare = F.btrim(text, F.lit(JSON_WHITESPACE))
-    return bare.startswith("{") & bare.endswith("}")
+    one = (F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull()
+    return F.coalesce(one, F.lit(False)) & bare.startswith("{") & bare.endswith("}")
 
 
 def decode_once(frame: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pagepulse.functions.fields import (
     decode_once,
     is_one_json_object,
+    json_objects,
     parse_bot_flag,
     parse_event_time,
     parse_id,
@@ -30,8 +31,6 @@ EVENT_COLUMNS = [
     "user_is_bot",
 ]
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-
 
 def decode_values(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Add the typed event fields and a reject ``reason`` to log records.
@@ -41,17 +40,11 @@ def decode_values(records: DataFrame, value_col: str = "msg_value") -> DataFrame
     bad_timestamp. The raw text of the value is kept as ``raw``.
     """
     raw = F.col(value_col).cast("string")
-    j = F.from_json(raw, TOPIC_VALUE, _JSON_OPTIONS)
-    parsed = records.withColumn("raw", raw).withColumn("_j", j)
-    jc = F.col("_j")
+    parsed = records.withColumn("raw", raw).withColumn("_j", json_objects(raw, TOPIC_VALUE))
+    jc = F.get("_j", F.lit(0))
     reason = (
         F.when(F.col(value_col).isNull(), F.lit("empty_value"))
-        .when(
-            jc.isNull()
-            | jc["_corrupt_record"].isNotNull()
-            | ~is_one_json_object(F.col("raw")),
-            F.lit("malformed_json"),
-        )
+        .when(~is_one_json_object(F.col("raw"), F.col("_j")), F.lit("malformed_json"))
         .when(jc["domain"].isNull(), F.lit("missing_domain"))
         .when(parse_id(jc["page_id"]).isNull(), F.lit("missing_page_id"))
         .when(parse_event_time(jc["rev_timestamp"]).isNull(), F.lit("bad_timestamp"))

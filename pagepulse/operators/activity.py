@@ -193,7 +193,8 @@ def creator_sessions(events: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     """Sessions of each creator: runs of rows at most ``gap_seconds`` apart.
 
     A session starts at a row whose previous row of the same user is more
-    than the gap earlier. Rows are cut into (user, time bucket) groups, so a
+    than the gap earlier. Rows of one user and second are counted first,
+    so a group holds at most ``bucket_seconds`` of them. They are cut into (user, time bucket) groups, so a
     hot account is spread over many tasks: each group finds its previous
     rows inside the group, and a small table with one row per (user, bucket)
     carries the last time and the last session start over from earlier
@@ -203,7 +204,8 @@ def creator_sessions(events: DataFrame, gap_seconds: int = 1800, bucket_seconds:
     width = bucket_seconds * 1_000_000
     rows = (
         events.where(~_is_anon())
-        .select("user_id", "rev_timestamp", "domain")
+        .groupBy("user_id", F.date_trunc("second", "rev_timestamp").alias("rev_timestamp"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.collect_set("domain").alias("_domains"))
         .withColumn("_t", F.unix_micros("rev_timestamp"))
         .withColumn("_b", F.floor(F.col("_t") / F.lit(width)))
     )
@@ -237,9 +239,10 @@ def creator_sessions(events: DataFrame, gap_seconds: int = 1800, bucket_seconds:
         .join(carried, ["user_id", "_b"])
         .withColumn("_session", F.coalesce("_start_in", "_carried"))
     )
-    return sessions.groupBy("user_id", "_session").agg(
+    by_domain = sessions.select("user_id", "_session", "rev_timestamp", "_n", F.posexplode_outer("_domains").alias("_at", "domain"))
+    return by_domain.groupBy("user_id", "_session").agg(
         F.max("rev_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("records"),
+        F.sum(F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("_n"))).alias("records"),
         F.count_distinct("domain").alias("domains"),
     ).select(
         "user_id",
@@ -297,7 +300,7 @@ def domain_volume_spikes(events: DataFrame, start, min_count: int = 10, sigmas:
     )
     day_before = Window.partitionBy("domain").orderBy("_h").rangeBetween(-24 * 3600, -3600)
     s = F.coalesce(F.sum("page_count").over(day_before), F.lit(0)).cast("double")
-    ss = F.coalesce(F.sum(F.col("page_count") * F.col("page_count")).over(day_before), F.lit(0)).cast("double")
+    ss = F.coalesce(F.sum(F.col("page_count").cast("double") * F.col("page_count")).over(day_before), F.lit(0.0))
     stats = hourly.withColumn("_s", s).withColumn("_ss", ss)
     mean = F.col("_s") / 24.0
     var = F.greatest((F.col("_ss") - F.col("_s") * F.col("_s") / 24.0) / 24.0, F.lit(0.0))

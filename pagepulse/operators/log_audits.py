@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions import feed as FD
 from pagepulse.functions.records import decode_values
+from pagepulse.sources.tables import distinct_records
+
+
+def _valid_times(records: DataFrame) -> DataFrame:
+    """Domain, event time and log time of valid records, each stored record once."""
+    valid = decode_values(records).where(F.col("reason").isNull())
+    return distinct_records(valid.select("log_partition", "log_offset", "domain", "rev_timestamp", "log_time"))
 
 
 def partition_offsets(records: DataFrame) -> DataFrame:
@@ -43,7 +50,7 @@ def retry_duplicates(records: DataFrame) -> DataFrame:
 
 def arrival_delay(records: DataFrame) -> DataFrame:
     """Delay from event time to log time of valid records, per domain and event hour."""
-    valid = decode_values(records).where(F.col("reason").isNull())
+    valid = _valid_times(records)
     delay = F.unix_micros("log_time") - F.unix_micros("rev_timestamp")
     return (
         valid.select(
@@ -70,7 +77,7 @@ def delay_percentiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     that occurs, within a rank error of 1/``accuracy`` of the group's
     records (exact for groups smaller than ``accuracy``).
     """
-    valid = decode_values(records).where(F.col("reason").isNull())
+    valid = _valid_times(records)
     delay = (F.unix_micros("log_time") - F.unix_micros("rev_timestamp")) / F.lit(1_000_000.0)
     found = (
         valid.select("domain", F.date_trunc("hour", "rev_timestamp").alias("hour"), delay.alias("_delay"))
@@ -93,9 +100,10 @@ def key_mismatches(records: DataFrame) -> DataFrame:
     """Keyed valid records whose key text differs from the decoded page id."""
     valid = decode_values(records.where(F.col("msg_key").isNotNull())).where(F.col("reason").isNull())
     key_text = F.decode(F.col("msg_key"), "UTF-8")
-    return valid.select(
+    found = valid.select(
         "log_partition", "log_offset", key_text.alias("key_text"), "page_id"
     ).where(~(F.col("key_text") == F.col("page_id").cast("string")))
+    return distinct_records(found)
 
 
 def feed_line_kinds(lines: DataFrame) -> DataFrame:

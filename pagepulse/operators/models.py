@@ -9,7 +9,7 @@ the same split on every run and on every cluster size.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -118,18 +118,37 @@ def hourly_series(events: DataFrame, start, end) -> DataFrame:
     )
 
 
+#: The columns of a forecast.
+FORECAST = "domain string, hour timestamp, actual long, forecast double, baseline double, split string"
 LAG_FEATURES = ["lag_1", "lag_2", "lag_3", "lag_24", "mean_24"]
 
 
+def busy_span(events: DataFrame) -> tuple[datetime, datetime] | None:
+    """The first and the end of the last hour with an ordinary number of pages.
+
+    Event times can be years off. Such hours hold few pages; an hour counts
+    from a tenth of what the median page's hour holds.
+    """
+    hours = events.groupBy(F.date_trunc("hour", "rev_timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("pages"))
+    usual = hours.agg(F.percentile("pages", F.lit(0.5), F.col("pages"))).first()[0]
+    if usual is None:
+        return None
+    first, last = hours.where(F.col("pages") >= usual / 10).agg(F.unix_seconds(F.min("hour")), F.unix_seconds(F.max("hour"))).first()
+    return datetime.fromtimestamp(first, timezone.utc), datetime.fromtimestamp(last + 3600, timezone.utc)
+
+
 def hourly_volume_forecast(events: DataFrame, start, end, train_until) -> DataFrame:
-    """Forecast each hour's pages per domain from the hours before it.
+    """Forecast each hour's pages per domain from the hours before it, and the hour from ``end`` on.
+
+    The coming hour has no ``actual`` and the split ``next``.
 
     Features are the last three hours, the same hour a day earlier and the
     mean of the last 24 hours; a linear model fitted on the hours before
     ``train_until`` forecasts every later hour. ``baseline`` is the 24-hour
     mean, the forecast to beat.
     """
-    series = hourly_series(events, start, end)
+    end = to_utc(end)
+    series = hourly_series(events.where(F.col("rev_timestamp") < F.lit(end)), start, end + timedelta(hours=1))
     w = Window.partitionBy("domain").orderBy("hour")
     feats = series
     for lag in (1, 2, 3, 24):
@@ -145,10 +164,10 @@ def hourly_volume_forecast(events: DataFrame, start, end, train_until) -> DataFr
     return scored.select(
         "domain",
         "hour",
-        F.col("pages").cast("bigint").alias("actual"),
+        F.when(F.col("hour") < F.lit(end), F.col("pages").cast("bigint")).alias("actual"),
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast"),
         F.col("mean_24").alias("baseline"),
-        F.when(F.col("hour") < cut, F.lit("train")).otherwise(F.lit("test")).alias("split"),
+        F.when(F.col("hour") < cut, F.lit("train")).when(F.col("hour") < F.lit(end), F.lit("test")).otherwise(F.lit("next")).alias("split"),
     )
 
 

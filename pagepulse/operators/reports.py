@@ -80,12 +80,6 @@ def top_ranked_users(counts: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-# Kept users are broadcast to the join when at most this many (8 bytes each);
-# otherwise both sides are shuffled by user and skewed users split by
-# adaptive execution.
-BROADCAST_MAX_USERS = 2_000_000
-
-
 def top_user_pages(
     events: DataFrame,
     as_of,
@@ -98,8 +92,8 @@ def top_user_pages(
 
     ``titles="all"`` lists every row of a kept user in the whole log;
     ``titles="window"`` lists only the rows inside the window. The kept
-    users come from the window alone, so counting them is cheap; when few
-    enough they are broadcast and the log is joined without a shuffle.
+    users come from the window alone; adaptive execution broadcasts them if
+    they are few, and then the log is joined without a shuffle.
     ``ident`` names the columns that identify a record in the output.
     """
     start, end = hour_window(as_of, hours)
@@ -107,8 +101,6 @@ def top_user_pages(
         raise ValueError("titles must be 'all' or 'window'")
     kept = top_ranked_users(trailing_user_counts(events, as_of, hours), k).select("user_id")
     rows = events if titles == "all" else in_window(events, start, end)
-    if kept.count() <= BROADCAST_MAX_USERS:
-        kept = F.broadcast(kept)
     out = [
         "user_name",
         "user_id",

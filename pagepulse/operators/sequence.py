@@ -2,7 +2,7 @@
 
 A global running aggregate (a position, a running maximum) written as an
 unpartitioned window moves every row into one task. Here the order column
-is cut into ranges ("buckets") computed from its minimum and maximum. Each
+is cut into ranges ("buckets") that hold about as many rows each. Each
 bucket is scanned in parallel, and a small table with one row per bucket
 carries the total of all earlier buckets into the next. The bucket table
 has one row per bucket, at most MAX_BUCKETS, so it is broadcast. Buckets
@@ -15,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_BUCKETS = 256
-MAX_BUCKETS = 1_000_000
+from pagepulse.functions.ranges import range_bounds, range_of
+
+MIN_BUCKETS = 64
+MAX_BUCKETS = 10_000
 
 
 def bucket_count(df: DataFrame) -> int:
@@ -30,12 +32,9 @@ def bucket_count(df: DataFrame) -> int:
 
 
 def _bucketed(df: DataFrame, order_value: Column, buckets: int | None) -> DataFrame:
-    buckets = buckets or bucket_count(df)
-    lo, hi = df.agg(F.min(order_value), F.max(order_value)).first()
-    if lo is None:
-        return df.withColumn("_bucket", F.lit(0).cast("long"))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
-    return df.withColumn("_bucket", F.floor((order_value - F.lit(int(lo))) / F.lit(width)).cast("long"))
+    """Number the ranges of ``order_value``; rows without a value come first, as in an ascending sort."""
+    bounds = range_bounds(df, order_value, buckets or bucket_count(df))
+    return df.withColumn("_bucket", range_of(order_value, bounds))
 
 
 def positions(df: DataFrame, order: list[str], buckets: int | None = None, name: str = "position") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -277,15 +279,20 @@ def run_bot_account_classifier(spark: SparkSession, root: str) -> DataFrame:
     return bot_account_classifier(read_page_creations(spark, root))
 
 
-# Forecasts are fitted on the first three days and tested on the fourth.
-FORECAST_TRAIN_UNTIL = "2026-03-02 00:00:00"
-
-
 def run_hourly_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast of each hour's pages per domain over the captured span."""
-    from pagepulse.operators.models import hourly_volume_forecast
-
-    return hourly_volume_forecast(read_page_creations(spark, root), SPAN_START, SPAN_END, FORECAST_TRAIN_UNTIL)
+    """Forecast each hour's pages per domain over the log's span, and the hour after it.
+
+    The last quarter of the span, a day at most, tests the model. An empty log
+    gives an empty forecast.
+    """
+    from pagepulse.operators.models import FORECAST, busy_span, hourly_volume_forecast
+
+    events = read_page_creations(spark, root)
+    span = busy_span(events)
+    if span is None:
+        return spark.createDataFrame([], FORECAST)
+    start, end = span
+    return hourly_volume_forecast(events, start, end, end - min((end - start) / 4, timedelta(days=1)))
 
 
 def run_user_activity_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:

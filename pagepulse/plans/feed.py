@@ -148,8 +148,8 @@ WITH lines AS (
          CASE WHEN is_object AND regexp_full_match(j_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
               THEN try_strptime(j_ts, '%Y-%m-%dT%H:%M:%SZ') AT TIME ZONE 'UTC' END AS rev_timestamp,
          CASE WHEN is_object THEN j_title END AS page_title,
-         CASE WHEN is_object AND regexp_full_match(j_page, '[0-9]+') THEN TRY_CAST(j_page AS BIGINT) END AS page_id,
-         CASE WHEN is_object AND regexp_full_match(j_user, '[0-9]+') THEN TRY_CAST(j_user AS BIGINT) END AS user_id,
+         CASE WHEN is_object AND regexp_full_match(j_page, '-?[0-9]+') THEN TRY_CAST(j_page AS BIGINT) END AS page_id,
+         CASE WHEN is_object AND regexp_full_match(j_user, '-?[0-9]+') THEN TRY_CAST(j_user AS BIGINT) END AS user_id,
          CASE WHEN is_object THEN j_name END AS user_name,
          coalesce(is_object AND lower(j_bot) = 'true', false) AS user_is_bot,
          CASE WHEN is_object THEN j_event END AS event_id

@@ -20,7 +20,7 @@ from pagepulse.operators.sequence import positions
 from pagepulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_HOURS, DEFAULT_TOP_K, LOG_PARTITIONS
 from pagepulse.session import new_run_dir
 from pagepulse.sources import keyed
-from pagepulse.sources.tables import read_page_creations, table_path
+from pagepulse.sources.tables import distinct_records, read_page_creations, read_topic_records, table_path
 from pagepulse.sources.topic import read_log, read_topic, write_topic
 
 LOG_ORDER_FIELDS = [
@@ -44,6 +44,16 @@ def log_records(spark: SparkSession, root: str, starting_offsets: dict[int, int]
     return read_topic(spark, table_path(root, "topic_records"), starting_offsets)
 
 
+def log_events(spark: SparkSession, root: str) -> DataFrame:
+    """Valid log records as canonical rows, copies included.
+
+    Copies of a record are equal, so they are removed after the decoding and
+    filtering of a job: then the few typed columns are shuffled instead of
+    every payload.
+    """
+    return RC.decode_records(read_topic_records(spark, root))
+
+
 def run_read_topic(spark: SparkSession, root: str, starting_offsets: dict[int, int] | None = None) -> DataFrame:
     """Log records from the given starting offsets per partition, earliest by default."""
     return log_records(spark, root, starting_offsets)
@@ -51,12 +61,12 @@ def run_read_topic(spark: SparkSession, root: str, starting_offsets: dict[int, i
 
 def run_decode_records(spark: SparkSession, root: str) -> DataFrame:
     """Valid log records as canonical rows with their log position."""
-    return RC.decode_records(log_records(spark, root))
+    return distinct_records(log_events(spark, root))
 
 
 def run_topic_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Log records that cannot become rows, with the first failing reason."""
-    return RC.topic_rejects(log_records(spark, root))
+    return distinct_records(RC.topic_rejects(read_topic_records(spark, root)))
 
 
 def run_encode_records(spark: SparkSession, root: str) -> DataFrame:
@@ -92,16 +102,16 @@ def run_topic_retry_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_topic_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
-    return LA.arrival_delay(log_records(spark, root))
+    return LA.arrival_delay(read_topic_records(spark, root))
 
 
 def run_hourly_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Typical and tail arrival delay of valid log records per domain and event hour."""
-    return LA.delay_percentiles(log_records(spark, root))
+    return LA.delay_percentiles(read_topic_records(spark, root))
 
 
 def run_topic_key_mismatches(spark: SparkSession, root: str) -> DataFrame:
-    return LA.key_mismatches(log_records(spark, root))
+    return LA.key_mismatches(read_topic_records(spark, root))
 
 
 def quarantine(decoded: DataFrame, folder: str, batch_id: str | None = None) -> None:
@@ -239,14 +249,14 @@ TOP_USERS_REPORT = T.StructType(
 
 def run_domain_hourly_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = DEFAULT_HOURS) -> DataFrame:
     """The hourly domain report answered from the log, as JSON and parsed back."""
-    events = RC.decode_records(log_records(spark, root))
+    events = distinct_records(R.in_trailing_hours(log_events(spark, root), as_of, hours))
     report = R.nest_domain_report(R.hourly_domain_counts(events, as_of, hours), as_of, hours)
     return _report_from_json(spark, report, DOMAIN_REPORT, new_run_dir(spark, "domain_report"))
 
 
 def run_bot_hourly_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = DEFAULT_HOURS) -> DataFrame:
     """The hourly bot report answered from the log, as JSON and parsed back."""
-    events = RC.decode_records(log_records(spark, root))
+    events = distinct_records(R.in_trailing_hours(log_events(spark, root), as_of, hours))
     report = R.nest_bot_report(R.hourly_bot_counts(events, as_of, hours), as_of, hours)
     return _report_from_json(spark, report, BOT_REPORT, new_run_dir(spark, "bot_report"))
 
@@ -255,7 +265,7 @@ def run_top_users_report(
     spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours: int = DEFAULT_HOURS, k: int = DEFAULT_TOP_K
 ) -> DataFrame:
     """The top-users report answered from the log, as JSON and parsed back."""
-    events = RC.decode_records(log_records(spark, root))
+    events = distinct_records(log_events(spark, root))
     report = R.top_user_pages(events, as_of, hours, k, titles="all", ident=("log_partition", "log_offset"))
     return _report_from_json(spark, report, TOP_USERS_REPORT, new_run_dir(spark, "top_users_report"))
 
@@ -286,8 +296,8 @@ WITH recs AS (
          CASE WHEN is_object AND regexp_full_match(j_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
               THEN try_strptime(j_ts, '%Y-%m-%dT%H:%M:%SZ') AT TIME ZONE 'UTC' END AS rev_timestamp,
          CASE WHEN is_object THEN j_title END AS page_title,
-         CASE WHEN is_object AND regexp_full_match(j_page, '[0-9]+') THEN TRY_CAST(j_page AS BIGINT) END AS page_id,
-         CASE WHEN is_object AND regexp_full_match(j_user, '[0-9]+') THEN TRY_CAST(j_user AS BIGINT) END AS user_id,
+         CASE WHEN is_object AND regexp_full_match(j_page, '-?[0-9]+') THEN TRY_CAST(j_page AS BIGINT) END AS page_id,
+         CASE WHEN is_object AND regexp_full_match(j_user, '-?[0-9]+') THEN TRY_CAST(j_user AS BIGINT) END AS user_id,
          CASE WHEN is_object THEN j_name END AS user_name,
          coalesce(is_object AND lower(j_bot) = 'true', false) AS user_is_bot
   FROM parsed

@@ -54,7 +54,6 @@ TOPIC_VALUE = T.StructType(
         T.StructField("user_id", T.StringType()),
         T.StructField("user_is_bot", T.StringType()),
         T.StructField("user_name", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 
@@ -83,7 +82,6 @@ FEED_PAYLOAD = T.StructType(
                 ]
             ),
         ),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 

@@ -4,40 +4,45 @@ A capture is one text file per feed connection, rotated at a bounded size,
 holding the lines exactly as received. Text files carry no line numbers
 and a line-by-line scan splits a file across tasks without keeping its
 order, so each file is read whole (its size is bounded by the rotation)
-and split into lines; the file's rank among the capture's file names is
-its connection id, and ``line_id = connection_id * 2^32 + line number``
-keeps receipt order across files.
+and split into lines. The connection id is a hash of the file's path, so it
+is the same in every read and for every folder, and ``line_id =
+connection_id * 2^22 + line number`` keeps receipt order within a file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse import schema
 from pagepulse.session import configure
 
-LINE_BITS = 32
+#: Room for four million lines in a file; the other 41 bits tell files apart.
+LINE_BITS = 22
 
 
-def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
-    """Feed lines of the capture files under ``path``, in the feed-lines schema.
-
-    The receipt time is not in the text, so ``received_at`` is null.
-    """
-    configure(spark)
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("_file"), F.col("value")
-    )
-    names = files.select("_file").distinct()
-    ranks = names.withColumn("connection_id", (F.dense_rank().over(Window.orderBy("_file")) - 1).cast("long"))
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    connection = F.shiftrightunsigned(F.xxhash64(F.input_file_name()), LINE_BITS + 1)
     lines = files.select(
-        "_file",
+        connection.alias("connection_id"),
         F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("_n", "_text"),
     )
-    return lines.join(F.broadcast(ranks), "_file").select(
-        (F.col("connection_id") * F.lit(1 << LINE_BITS) + F.col("_n")).alias("line_id"),
+    return lines.select(
+        (F.shiftleft("connection_id", LINE_BITS) + F.col("_n")).alias("line_id"),
         "connection_id",
         F.lit(None).cast("timestamp").alias("received_at"),
         F.regexp_replace("_text", r"\r\z", "").alias("line_text"),
-    ).select(*[f.name for f in schema.FEED_LINES.fields])
+    )
+
+
+def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
+    """Feed lines of the capture files under ``path``, in the feed-lines schema.
+
+    The receipt time is not in the text, so ``received_at`` is null.
+    """
+    return _numbered_lines(configure(spark).read.text(path, wholetext=True))
+
+
+def stream_feed_text(spark: SparkSession, path: str) -> DataFrame:
+    """The same lines as a stream: each capture file is read once it appears under ``path``."""
+    return _numbered_lines(configure(spark).readStream.text(path, wholetext=True))

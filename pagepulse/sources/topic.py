@@ -41,30 +41,39 @@ def from_offsets(starting_offsets: dict[int, int] | None) -> Column | None:
     return cond
 
 
+def kafka_offsets(topic: str, partitions: int, starting_offsets: dict[int, int] | None) -> str:
+    """The connector's ``startingOffsets``: it asks for every partition, and -2 is its earliest record."""
+    if not starting_offsets:
+        return "earliest"
+    named = {str(p): -2 for p in range(max(partitions, max(starting_offsets) + 1))}
+    return json.dumps({topic: named | {str(p): int(o) for p, o in starting_offsets.items()}})
+
+
+def kafka_rows(records: DataFrame) -> DataFrame:
+    """Log records under Kafka's column names, one task for each partition, in the order of their offsets."""
+    ordered = records.repartition("log_partition").sortWithinPartitions("log_partition", "log_offset")
+    return ordered.select(*[F.col(new).alias(old) for old, new in _KAFKA_RENAMES.items() if old in ("key", "value", "partition")])
+
+
 def read_topic(
     spark: SparkSession,
     source: str,
     starting_offsets: dict[int, int] | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    partitions: int = 1,
 ) -> DataFrame:
     """One row per log record from the given starting offsets (earliest by default).
 
     For ``fmt="kafka"``, ``options`` holds the connector options (servers,
-    topic) and the offsets become ``startingOffsets``.
+    topic), ``partitions`` is the topic's number of partitions and the offsets
+    become ``startingOffsets``.
     """
     configure(spark)
     if fmt == "kafka":
         reader = spark.read.format("kafka").options(**(options or {}))
         topic = (options or {}).get("subscribe", "")
-        if starting_offsets:
-            reader = reader.option(
-                "startingOffsets",
-                json.dumps({topic: {str(p): int(o) for p, o in starting_offsets.items()}}),
-            )
-        else:
-            reader = reader.option("startingOffsets", "earliest")
-        df = reader.load()
+        df = reader.option("startingOffsets", kafka_offsets(topic, partitions, starting_offsets)).load()
         for old, new in _KAFKA_RENAMES.items():
             df = df.withColumnRenamed(old, new)
         return df.select(*[f.name for f in schema.TOPIC_RECORDS.fields])
@@ -81,19 +90,10 @@ def write_topic(records: DataFrame, sink: str, batch_id: str | None = None, fmt:
     On Parquet each call adds one batch folder partitioned by log
     partition and sorted by offset; a rerun of a batch writes rows equal to
     ones already present, and readers see each (partition, offset) once.
-    On Kafka the key, value and partition columns are sent as they are.
+    On Kafka each partition's records are sent by one task in offset order.
     """
     if fmt == "kafka":
-        (
-            records.select(
-                F.col("msg_key").alias("key"),
-                F.col("msg_value").alias("value"),
-                F.col("log_partition").alias("partition"),
-            )
-            .write.format("kafka")
-            .options(**(options or {}))
-            .save()
-        )
+        kafka_rows(records).write.format("kafka").options(**(options or {})).save()
         return
     keyed.append_batch(
         records.select(*[f.name for f in schema.TOPIC_RECORDS.fields]),

@@ -39,11 +39,11 @@ from pagepulse.sources import keyed
 ALLOWANCE = "7 hours"
 
 
-def read_stream(spark: SparkSession, source: str, struct: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, struct: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet folder read as a stream under a declared schema.
 
-    Files are taken in the order they arrive; ``files_per_batch`` bounds
-    the size of each micro-batch.
+    A micro-batch takes all files that have arrived, unless ``files_per_batch``
+    bounds it.
     """
     configure(spark)
     reader = spark.readStream.schema(struct)
@@ -201,41 +201,33 @@ def stream_page_tables(events: DataFrame, root: str, checkpoint: str, available_
 
 REJECT_SINK = T.StructType(
     [
+        T.StructField("line_id", T.LongType()),
         T.StructField("hour", T.TimestampType()),
         T.StructField("reason", T.StringType()),
-        T.StructField("rejects", T.LongType()),
-        T.StructField("epoch", T.LongType()),
     ]
 )
 
 
-def stream_feed_reject_counts(lines: DataFrame, sink: str, checkpoint: str, allowance: str = "2 hours", available_now: bool = True) -> StreamingQuery:
-    """Rejected payloads per reason and hour of receipt, kept current in ``sink``.
+def stream_feed_reject_counts(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Store each rejected payload's line id, hour of receipt and reason, for ``read_reject_counts``.
 
-    Lines are deduplicated by line id within the allowance, so a line
-    delivered twice counts once; receipt times grow with the stream, so
-    the allowance bounds the state without dropping lines.
+    Rejects are few and are counted on reading, so the job needs no state and
+    no order: files may reach the stream in any order, and a line delivered
+    twice counts once.
     """
-    rejects = (
-        FD.parse_payloads(FD.payload_lines(lines.withWatermark("received_at", allowance)))
-        .where(F.col("reason").isNotNull())
-        .dropDuplicatesWithinWatermark(["line_id"])
-    )
-    counts = (
-        rejects.groupBy(F.window("received_at", "1 hour").alias("w"), "reason")
-        .agg(F.count(F.lit(1)).alias("rejects"))
-        .select(F.col("w.start").alias("hour"), "reason", "rejects")
-    )
+    rejects = FD.parse_payloads(FD.payload_lines(lines)).where(F.col("reason").isNotNull())
+    rows = rejects.select("line_id", F.date_trunc("hour", "received_at").alias("hour"), "reason")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        keyed.append_batch(batch.withColumn("epoch", F.lit(epoch).cast("long")), sink, keyed.new_batch_id(epoch))
+        keyed.append_batch(batch, sink, keyed.new_batch_id(epoch))
 
-    return _start(counts, checkpoint, handle, "update", available_now)
+    return _start(rows, checkpoint, handle, "append", available_now)
 
 
 def read_reject_counts(spark: SparkSession, sink: str) -> DataFrame:
-    stored = keyed.read_batches(spark, sink, REJECT_SINK).drop(keyed.BATCH_COLUMN)
-    return latest_per_key(stored, ["hour", "reason"], ["epoch"]).select("hour", "reason", "rejects")
+    """Rejected payloads per hour of receipt and reason."""
+    stored = keyed.read_batches(spark, sink, REJECT_SINK).dropDuplicates(["line_id"])
+    return stored.groupBy("hour", "reason").agg(F.count(F.lit(1)).alias("rejects"))
 
 
 # Distinct domains ---------------------------------------------------------------------
@@ -346,7 +338,10 @@ def stream_top_user_pages(
             F.col("event_date").between(F.lit(start.date()), F.lit(end.date()))
         ).drop(keyed.BATCH_COLUMN, "event_date").dropDuplicates(["seq"])
         report = R.top_user_pages(window_rows, now, hours, k, titles="window")
-        keyed.append_batch(report.withColumn("report_id", F.lit(f"{end.isoformat()}|{bid}")), report_sink, bid)
+        # a row without a seq marks the report, so that an empty one replaces the one before it
+        mark = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in REPORT_SINK.fields[:-1]])
+        rows = report.select(*mark.columns).unionByName(mark).withColumn("report_id", F.lit(f"{end.isoformat()}|{bid}"))
+        keyed.append_batch(rows, report_sink, bid)
 
     return _start(events, checkpoint, handle, "append", available_now)
 
@@ -355,4 +350,5 @@ def read_top_user_report(spark: SparkSession, report_sink: str) -> DataFrame:
     """The most recent report in the sink."""
     stored = keyed.read_batches(spark, report_sink, REPORT_SINK)
     latest = stored.agg(F.max("report_id")).first()[0]
-    return stored.where(F.col("report_id") == F.lit(latest)).drop("report_id", keyed.BATCH_COLUMN)
+    rows = stored.where((F.col("report_id") == F.lit(latest)) & F.col("seq").isNotNull())
+    return rows.drop("report_id", keyed.BATCH_COLUMN)

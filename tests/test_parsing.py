@@ -145,8 +145,10 @@ def test_capture_files_read_as_numbered_lines(spark, tmp_path):
     from pagepulse.sources.feed_text import read_feed_text
 
     lines = read_feed_text(spark, str(tmp_path)).orderBy("line_id").collect()
-    assert [r.line_text for r in lines] == FEED
-    assert [r.connection_id for r in lines] == [0] * len(first) + [1] * len(second)
-    assert lines[len(first)].line_id == 1 << 32
+    captures = {}
+    for r in lines:
+        captures.setdefault(r.connection_id, []).append(r.line_text)
+    assert sorted(captures.values()) == sorted([first, second])
+    assert len({r.line_id for r in lines}) == len(FEED)
     parsed = FD.parse_feed_payloads(read_feed_text(spark, str(tmp_path)))
     assert parsed.count() == 4
