@@ -28,8 +28,8 @@ from pagepulse.llm.tables import number_within, text_steps
 
 #: Ends each document.
 END_ID = 2
-#: Words whose ids a worker remembers before it starts anew.
-CACHED_WORDS = 600_000
+#: Words whose ids a worker remembers. The first to come are the most frequent; later ones are forgotten after use.
+CACHED_WORDS = 300_000
 
 
 class Encoder:
@@ -65,13 +65,16 @@ class Encoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         whole = re.compile(r" \s")
         parts = [None if whole.search(t) else t.split(" ") for t in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
         self.words.setdefault("", self._encode([" "])[0])
-        self._learn(list({w for p in parts if p for w in p[1:]} - self.words.keys()))
+        new = list({w for p in parts if p for w in p[1:]} - self.words.keys())
+        self._learn(new)
         first = iter(self._encode([t if p is None else p[0] for t, p in zip(texts, parts)]))
         known = self.words.__getitem__
-        return [next(first) if p is None else next(first) + b"".join(map(known, p[1:])) for p in parts]
+        found = [next(first) if p is None else next(first) + b"".join(map(known, p[1:])) for p in parts]
+        if len(self.words) > CACHED_WORDS:
+            for word in new:
+                del self.words[word]
+        return found
 
 
 @cache

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pagepulse.session import new_run_dir
 
 #: Bytes of text that one numpy step looks at; a longer text is a step of its own.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
