@@ -17,8 +17,14 @@ from pagepulse.session import new_run_dir
 STEP_BYTES = 1 << 20
 
 
+def _short_batches(spark: SparkSession) -> None:
+    """Hand texts to Python by the thousand: the usual ten thousand long ones fill a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """The corpus table of ``root``: doc_id, text, lang, source, n_chars."""
+    _short_batches(spark)
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
@@ -29,6 +35,7 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     causes earlier steps to run again and values that depend on the task
     (row numbers, partition ids) stay as they were.
     """
+    _short_batches(spark)
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
