@@ -129,11 +129,12 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
         raise ValueError("max_bits must be 2 or 3")
     marked = stage(spark, fingerprints(docs, shingle_words), "fingerprints")
     nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
-    # each fingerprint becomes many rows, so they are spread before that and not by their own small size
+    # each fingerprint becomes many rows, so they are spread before that and not by their own small size;
+    # by a hash, because Spark leaves out a second shuffle on the same column
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     met = (
         nodes.select("fingerprint")
-        .repartition(parts, "fingerprint")
+        .repartition(parts, F.xxhash64("fingerprint"))
         .mapInPandas(_variants, "slot byte, variant long, fingerprint long")
         .repartition("slot", "variant")
         .mapInPandas(_linked(max_bits), "a long, b long")
