@@ -1,24 +1,25 @@
 """Deal documents into shards of nearly equal bytes by repeated differencing.
 
-Equal texts form a group that no shard boundary may cut. Each task deals its
-groups into as many parts as there are shards: it keeps partial partitions,
-takes the two with the largest spread, and joins the largest parts of one to
-the smallest of the other. The tasks' partial partitions are combined by the
-same rule, so the last step sees a few numbers for each task.
+Equal texts form a group that no shard boundary may cut. Large groups are dealt
+one by one, and small ones in bundles. Among partial partitions, the two with
+the largest spread are combined over and over: the largest parts of one join
+the smallest of the other. However many documents there are, only a bounded
+number of groups is large and the number of bundles is fixed.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.llm.tables import number_within, stage
 
+#: Number of bundles. A group is large if it has more than an even bundle's bytes, so there are fewer large ones than this.
+BUNDLES = 1 << 13
+
 
 def difference(sizes: list[tuple[int, ...]], parts: int) -> tuple[np.ndarray, list[int]]:
     """Combine partial partitions into one.
@@ -73,22 +74,15 @@ def balanced_shards(spark: SparkSession, docs: DataFrame, shards: int = 8) -> Da
         F.xxhash64(text).alias("copies"),
     )
     sized = stage(spark, sized, "sizes")
+    total = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    bundle = F.pmod("copies", F.lit(BUNDLES))
+    large = F.col("size") > total / BUNDLES
     groups = sized.groupBy("copies").agg(F.sum("size").alias("size"))
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        groups = pd.concat([pd.DataFrame({"copies": [], "size": []}, dtype="int64"), *batches])
-        if len(groups):
-            part, _ = difference([(s,) for s in groups["size"].tolist()], shards)
-            yield pd.DataFrame({"copies": groups["copies"], "size": groups["size"], "task": TaskContext.get().partitionId(), "part": part[:, 0]})
-
-    dealt = stage(spark, groups.mapInPandas(deal, "copies long, size long, task int, part int"), "groups")
-    # a row for each task and shard
-    sums = dealt.groupBy("task", "part").agg(F.sum("size").alias("size")).toPandas()
-    table = sums.pivot(index="task", columns="part", values="size").reindex(columns=range(shards)).fillna(0).astype("int64")
-    final, _ = difference([tuple(row) for row in table.to_numpy().tolist()], shards)
-    rows = [(int(t), p, int(final[n, p])) for n, t in enumerate(table.index) for p in range(shards)]
-    places = spark.createDataFrame(rows, "task int, part int, shard int")
-    placed = sized.join(dealt.join(places, ["task", "part"]).select("copies", "shard"), "copies")
-    return number_within(spark, placed.select("doc_id", "size", "text_crc32", "shard"), "shard", "slot")
+    entries = groups.groupBy(large.alias("large"), F.when(large, F.col("copies")).otherwise(bundle).alias("entry")).agg(F.sum("size").alias("size"))
+    rows = sorted(map(tuple, entries.collect()))  # fewer than two for each bundle
+    shard = difference([(size,) for _, _, size in rows], shards)[0][:, 0].tolist()
+    places = spark.createDataFrame([(*row[:2], s) for row, s in zip(rows, shard)], "large boolean, entry long, shard int")
+    alone = places.where("large").select(F.col("entry").alias("copies"), F.col("shard").alias("own"))
+    bundled = places.where("not large").select(F.col("entry").alias("bundle"), "shard")
+    placed = sized.withColumn("bundle", bundle).join(F.broadcast(alone), "copies", "left").join(F.broadcast(bundled), "bundle", "left")
+    return number_within(spark, placed.select("doc_id", "size", "text_crc32", F.coalesce("own", "shard").alias("shard")), "shard", "slot")
