@@ -152,14 +152,20 @@ def nest_domain_report_history(events: DataFrame) -> DataFrame:
 
     The hour slots are generated from the log's own time span inside the
     plan (one row per hour of the span, not per record), so no bound
-    passes through the driver. Rows without a domain cannot be a map key
-    and are left out; rows without an event time fall in no hour.
+    passes through the driver. They come in blocks of 1000 hours, so that a
+    record with a far-off clock makes more rows but no long array. Rows
+    without a domain cannot be a map key and are left out; rows without an
+    event time fall in no hour.
     """
     counts = _hourly(events.where(F.col("domain").isNotNull()), "page_count")
     span = counts.agg(F.min("time_start").alias("lo"), F.max("time_start").alias("hi"))
-    slots = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("time_start")
-    ).select("time_start", (F.col("time_start") + F.expr("INTERVAL 1 HOUR")).alias("time_end"))
+    blocks = span.where(F.col("lo").isNotNull()).select(
+        "hi", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1000 HOURS"))).alias("first")
+    )
+    last = F.least("hi", F.col("first") + F.expr("INTERVAL 999 HOURS"))
+    slots = blocks.select(F.explode(F.sequence("first", last, F.expr("INTERVAL 1 HOUR"))).alias("time_start")).select(
+        "time_start", (F.col("time_start") + F.expr("INTERVAL 1 HOUR")).alias("time_end")
+    )
     return _nest_domain_counts(counts, slots)
 
 

@@ -316,10 +316,11 @@ def stream_top_user_pages(
     """Land records by event date and keep the top-users report current.
 
     Each micro-batch is appended to the landing table (partitioned by
-    event date). The report is recomputed from the landed dates of the
-    window, a bounded slice, when the clock's hour changes or when the
-    batch holds records inside the current window; otherwise the last
-    report stands.
+    event date). The report is recomputed when the clock's hour changes or
+    when the batch holds records inside the current window; otherwise the
+    last report stands. Without new records no micro-batch runs, so call
+    ``refresh_top_user_report`` once an hour to move the report on in a
+    quiet hour as well.
     """
     spark = events.sparkSession
     state = {"hour": None}
@@ -334,18 +335,27 @@ def stream_top_user_pages(
         if state["hour"] == end and not touches:
             return
         state["hour"] = end
-        window_rows = keyed.read_batches(spark, landing, LANDED).where(
-            F.col("event_date").between(F.lit(start.date()), F.lit(end.date()))
-        ).drop(keyed.BATCH_COLUMN, "event_date").dropDuplicates(["seq"])
-        report = R.top_user_pages(window_rows, now, hours, k, titles="window")
-        # a row without a seq marks the report, so that an empty one replaces the one before it
-        mark = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in REPORT_SINK.fields[:-1]])
-        rows = report.select(*mark.columns).unionByName(mark).withColumn("report_id", F.lit(f"{end.isoformat()}|{bid}"))
-        keyed.append_batch(rows, report_sink, bid)
+        refresh_top_user_report(spark, landing, report_sink, now, hours, k, bid)
 
     return _start(events, checkpoint, handle, "append", available_now)
 
 
+def refresh_top_user_report(
+    spark: SparkSession, landing: str, report_sink: str, as_of, hours: int = 6, k: int = 20, batch_id: str | None = None
+) -> None:
+    """Write the top-users report as of a time, from the landed dates of its window, a bounded slice."""
+    start, end = hour_window(as_of, hours)
+    bid = batch_id or keyed.new_batch_id()
+    window_rows = keyed.read_batches(spark, landing, LANDED).where(
+        F.col("event_date").between(F.lit(start.date()), F.lit(end.date()))
+    ).drop(keyed.BATCH_COLUMN, "event_date").dropDuplicates(["seq"])
+    report = R.top_user_pages(window_rows, as_of, hours, k, titles="window")
+    # a row without a seq marks the report, so that an empty one replaces the one before it
+    mark = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in REPORT_SINK.fields[:-1]])
+    rows = report.select(*mark.columns).unionByName(mark).withColumn("report_id", F.lit(f"{end.isoformat()}|{bid}"))
+    keyed.append_batch(rows, report_sink, bid)
+
+
 def read_top_user_report(spark: SparkSession, report_sink: str) -> DataFrame:
     """The most recent report in the sink."""
     stored = keyed.read_batches(spark, report_sink, REPORT_SINK)

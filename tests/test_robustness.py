@@ -64,6 +64,19 @@ def test_an_empty_window_gives_an_empty_report(spark):
         assert jobs.read_top_user_report(spark, f"{run}/report").isEmpty() == empty
 
 
+def test_the_top_users_report_moves_on_without_new_records(spark):
+    events = read_page_creations(spark, data_root())
+    run = new_run_dir(spark, "quiet")
+    events.write.parquet(f"{run}/source")
+    source = jobs.read_stream(spark, f"{run}/source", schema.PAGE_CREATIONS)
+    jobs.stream_top_user_pages(source, f"{run}/landing", f"{run}/report", f"{run}/checkpoint", lambda: AS_OF).awaitTermination()
+    later = "2026-03-01 05:10:00"
+    jobs.refresh_top_user_report(spark, f"{run}/landing", f"{run}/report", later)
+    expected = R.top_user_pages(events, later, titles="window")
+    got = jobs.read_top_user_report(spark, f"{run}/report")
+    assert not got.isEmpty() and normalized(got.select(expected.columns).collect()) == normalized(expected.collect())
+
+
 #: Texts made up for the test that are not one JSON object.
 DAMAGED = [GOOD + GOOD, GOOD + "," + GOOD, GOOD + "}", GOOD + " junk}", GOOD.replace('"', "'"), GOOD[:-9], "{}]", "[" + GOOD + "]", "null", ""]
 
