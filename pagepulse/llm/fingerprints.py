@@ -122,14 +122,14 @@ def edited_likeness(spark: SparkSession, docs: DataFrame, every: int = 100, radi
     texts = placed.select(
         "home", "place", "guest", "doc_id", n.cast("long").alias("n_chars"),
         F.inline(F.array(*[F.struct(F.lit(which).alias("edited"), of.alias("of")) for which, of in ((False, F.col("text")), (True, edited))])),
-    )
+    )
     texts = texts.select("*", F.when(F.col("edited"), F.sha2(F.col("of").cast("binary"), 256)).alias("edited_sha256"))
     both = fingerprints(texts, "of", key)
     pick = lambda c, which: F.max(F.when(F.col("edited") == which, F.col(c)))
     rows = both.groupBy("home", "place").agg(
         F.first("guest").alias("guest"), F.first("doc_id").alias("doc_id"), F.first("n_chars").alias("n_chars"), F.max("edited_sha256").alias("edited_sha256"),
         *[pick(c, which).alias(name) for c, which, name in (("a", False, "a"), ("b", False, "b"), ("a", True, "ea"), ("b", True, "eb"))],
-    )
+    )
     after = Window.partitionBy("home").orderBy("place")
     rows = rows.select("*", F.lead("a").over(after).alias("na"), F.lead("b").over(after).alias("nb")).where("not guest").drop("guest", "home", "place")
     rows = stage(spark, rows, "fingerprints")

@@ -27,8 +27,10 @@ from pagepulse.llm.words import NOT_SPACE, Words, words_of
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Stands for a missing doc_id: such documents come after all others.
 LAST = (1 << 63) - 1
-#: The words of one ``step`` of texts: their documents' ids and first words, the places asked for, and their
-#: hashes. ``slot`` is the range of the hashes; rows without hashes hold places that need no lookup.
+#: Bytes of text for each range of hashes: one task compares a range at a time, so this bounds its memory.
+RANGE_BYTES = 1 << 25
+#: Places in one ``step`` of texts and their hashes, with the ids and first words of the documents that hold them.
+#: ``slot`` is the range of the hashes; rows without hashes hold places that need no lookup.
 PACKED = "slot int, step long, docs binary, first binary, gaps binary, hashes binary"
 ANSWERED = "step long, docs binary, first binary, gaps binary"
 
@@ -42,19 +44,25 @@ def _unplaned(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
+def _holders(of: np.ndarray, ids: np.ndarray, first: np.ndarray) -> tuple[bytes, bytes]:
+    """Ids and first words of the documents ``of`` some places, each once; ``of`` is sorted."""
+    one = of[np.flatnonzero(np.diff(of, prepend=-1))]
+    return ids[one].astype("<i8").tobytes(), first[one].astype("<u4").tobytes()
+
+
 def _packed(step: int, ids: np.ndarray, words: Words, at: np.ndarray, hashes: np.ndarray, known: np.ndarray, slots: int, kind: str) -> pa.RecordBatch:
     """A row for each range of hash values, and one for the ``known`` places."""
     slot = ((hashes >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)).astype(np.int32)
     order = np.argsort(slot, kind="stable")
     cuts = np.searchsorted(slot[order], np.arange(slots + 1))
-    docs, first = ids.astype("<i8").tobytes(), words.first.astype("<u4").tobytes()
     rows = [(n, at[order[a:b]], hashes[order[a:b]].astype(kind).tobytes()) for n, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     if len(known):
         rows.append((step % slots, known, None))
     slot_, places, keys = zip(*rows) if rows else ((), (), ())
     gaps = [_planes(np.diff(p, prepend=0)) for p in places]
+    docs, first = zip(*(_holders(words.text[p], ids, words.first) for p in places)) if rows else ((), ())
     columns = [pa.array(slot_, pa.int32()), pa.array([step] * len(rows), pa.int64())]
-    columns += [pa.array(c, pa.binary()) for c in ([docs] * len(rows), [first] * len(rows), gaps, keys)]
+    columns += [pa.array(c, pa.binary()) for c in (docs, first, gaps, keys)]
     return pa.RecordBatch.from_arrays(columns, names=["slot", "step", "docs", "first", "gaps", "hashes"])
 
 
@@ -92,29 +100,31 @@ def _lookup(packed: DataFrame, kind: str, find) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         rows = table.select(["step", "docs", "first", "gaps", "hashes"]).to_pylist()
         asked = [r for r in rows if r["hashes"] is not None]
-        keys, ids, places, words = [np.zeros(0, kind)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+        keys, ids, places, held = [np.zeros(0, kind)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
         for r in asked:
             at, first = np.cumsum(_unplaned(r["gaps"])), np.frombuffer(r["first"], "<u4").astype(np.int64)
             doc = np.searchsorted(first, at, side="right") - 1
             keys.append(np.frombuffer(r["hashes"], kind))
             ids.append(np.frombuffer(r["docs"], "<i8")[doc])
             places.append(at - first[doc])
-            words.append(at)
+            held.append((at, doc))
         found = np.sort(find(*map(np.concatenate, (keys, ids, places))))
-        ends = np.cumsum([0, *map(len, words)])
+        ends = np.cumsum([0, *(len(at) for at, _ in held)])
         cuts = np.searchsorted(found, ends)
-        for r, at, start, a, b in zip(asked, words, ends, cuts, cuts[1:]):
-            r["gaps"] = _planes(np.diff(at[found[a:b] - start], prepend=0))
+        for r, (at, doc), start, a, b in zip(asked, held, ends, cuts, cuts[1:]):
+            hit = found[a:b] - start
+            r["gaps"] = _planes(np.diff(at[hit], prepend=0))
+            r["docs"], r["first"] = _holders(doc[hit], np.frombuffer(r["docs"], "<i8"), np.frombuffer(r["first"], "<u4"))
         answers = [r for r in rows if r["gaps"]]
         return pa.table({c: pa.array([r[c] for r in answers], pa.int64() if c == "step" else pa.binary()) for c in ("step", "docs", "first", "gaps")})
 
     def gather(table: pa.Table) -> pa.Table:
-        ids, first = (np.frombuffer(table.column(c)[0].as_py(), kind) for c, kind in (("docs", "<i8"), ("first", "<u4")))
+        ids, first = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("docs", "<i8"), ("first", "<u4")))
+        first, one = np.unique(first.astype(np.int64), return_index=True)
         at = np.unique(np.concatenate([np.cumsum(_unplaned(g)) for g in table.column("gaps").to_pylist()]))
-        cuts = np.searchsorted(at, first).astype(np.int32)
-        places = at - np.repeat(first[:-1].astype(np.int64), np.diff(cuts))
-        lists = pa.ListArray.from_arrays(cuts, pa.array(places.astype(np.int32)))
-        return pa.table({"doc": pa.array(ids), "places": lists}).filter(pa.array(np.diff(cuts) > 0))
+        cuts = np.append(np.searchsorted(at, first), len(at)).astype(np.int32)
+        places = at - np.repeat(first, np.diff(cuts))
+        return pa.table({"doc": pa.array(ids[one]), "places": pa.ListArray.from_arrays(cuts, pa.array(places.astype(np.int32)))})
 
     # answers go back packed by step, so that each document gets one row and not one for each range
     answers = packed.groupBy("slot").applyInArrow(compare, ANSWERED)
@@ -173,9 +183,12 @@ def without_repeats(spark: SparkSession, docs: DataFrame, window: int = 13, dige
     SHA-256 of that text. Null texts have no words. Documents without an id come
     last and are compared with the others only; rows that share an id count as
     one document and should hold the same text. ``slots`` is the number of hash
-    ranges, each compared in one task: by default the session's shuffle partitions.
+    ranges, each compared in one task: by default one for each ``RANGE_BYTES`` of
+    text, and no fewer than the session's shuffle partitions.
     """
-    slots = slots or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if slots is None:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), "text")
     removed = repeated_windows(spark, texts, window, slots)
 

@@ -58,7 +58,7 @@ def features(text: str, learned: frozenset[str]) -> tuple[float, ...]:
     return (
         float(np.log1p(n)), insults / n, float(np.log1p(insults)), of_labels / n, float(np.log1p(of_labels)), addressed / n,
         without(CAPITALS), without(MARKS), without(PUNCTUATION), len(disguised) / n,
-    )
+    )
 
 
 def telling_words(train: DataFrame, limit: int = 200) -> frozenset[str]:

@@ -11,7 +11,7 @@ ODD = [
     (10, None), (11, ""), (12, " \n\t "), (13, "one"), (14, LONG), (15, "a b c\x0bd  e\r\nf"), (16, "same text here"),
     (17, "same text here"), (18, "same text here"), (18, "same text here"), (None, "text without an id"), (20, "İstanbul ẞ K 😀 straße"),
     (2**40, LONG + " end"), (-5, "negative id\x00with a zero byte"),
-]
+]
 
 
 @pytest.fixture(scope="session")

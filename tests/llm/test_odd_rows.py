@@ -71,6 +71,12 @@ def test_values_of_odd_rows(spark, odd_docs, benchmark):
     assert kept[2**40]["kept"] == "end" and kept[14]["n_removed"] == 0 and kept[15]["kept"] == "a b c d e f"
 
 
+def test_number_of_hash_ranges_changes_no_result(spark, corpus):
+    docs = spark.read.parquet(f"{data_root()}/documents.parquet")
+    one, many = (sorted(map(tuple, without_repeats(spark, docs, digest=True, slots=n).collect())) for n in (1, 3000))
+    assert one == many and any(row[2] for row in one)
+
+
 def test_made_up_secrets():
     """The credentials are made up for the test; the forge token's checksum fits its text."""
     from zlib import crc32
