@@ -95,9 +95,14 @@ def upsert(events: DataFrame, table: KeyedTable, table_root: str, batch_id: str
     )
 
 
-def read_table(spark: SparkSession, table: KeyedTable, table_root: str, where: Column | None = None) -> DataFrame:
-    """The latest row per key; ``where`` may only test key-derived columns."""
-    return keyed.read_latest(spark, table_root, table.struct, table.key, list(table.order), where)
+def read_table(
+    spark: SparkSession, table: KeyedTable, table_root: str, where: Column | None = None, compacted: bool = False
+) -> DataFrame:
+    """The latest row per key; ``where`` may only test key-derived columns.
+
+    ``compacted`` states that the table holds one row per key already.
+    """
+    return keyed.read_latest(spark, table_root, table.struct, table.key, list(table.order), where, compacted)
 
 
 def read_stored(spark: SparkSession, table: KeyedTable, table_root: str) -> DataFrame:

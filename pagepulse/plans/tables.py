@@ -31,17 +31,17 @@ def build_table(spark: SparkSession, root: str, table: PG.KeyedTable) -> str:
 
 def run_upsert_pages_by_domain(spark: SparkSession, root: str) -> DataFrame:
     """pages_by_domain written from the log and read back."""
-    return PG.read_table(spark, PG.BY_DOMAIN, build_table(spark, root, PG.BY_DOMAIN))
+    return PG.read_table(spark, PG.BY_DOMAIN, build_table(spark, root, PG.BY_DOMAIN), compacted=True)
 
 
 def run_upsert_pages_by_user(spark: SparkSession, root: str) -> DataFrame:
     """pages_by_user written from the log and read back."""
-    return PG.read_table(spark, PG.BY_USER, build_table(spark, root, PG.BY_USER))
+    return PG.read_table(spark, PG.BY_USER, build_table(spark, root, PG.BY_USER), compacted=True)
 
 
 def run_upsert_pages_by_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """pages_by_timestamp written from the log, by event date, and read back."""
-    return PG.read_table(spark, PG.BY_TIMESTAMP, build_table(spark, root, PG.BY_TIMESTAMP))
+    return PG.read_table(spark, PG.BY_TIMESTAMP, build_table(spark, root, PG.BY_TIMESTAMP), compacted=True)
 
 
 def run_distinct_domains(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +136,7 @@ def run_merge_page_table_batches(
         PG.BY_DOMAIN.partition_by,
         PG.BY_DOMAIN.sort_by,
     )
-    return PG.read_table(spark, PG.BY_DOMAIN, compacted)
+    return PG.read_table(spark, PG.BY_DOMAIN, compacted, compacted=True)
 
 
 def run_page_table_changes(spark: SparkSession, root: str, a: int | None = None, b: int | None = None) -> DataFrame:

@@ -78,30 +78,25 @@ def read_latest(
     key: list[str],
     order: list[str],
     where=None,
+    compacted: bool = False,
 ) -> DataFrame:
     """The latest row per key of a keyed table.
 
     ``where`` is applied before the per-key reduction. It must only test
     key columns (or columns that are functions of the key), so that it
-    selects whole keys; then it is exact and reaches the scan.
+    selects whole keys; then it is exact and reaches the scan. A caller that
+    knows the table to hold one row per key, as after ``compact`` or a single
+    upsert, says so with ``compacted`` and saves the reduction's shuffle.
     """
     rows = read_batches(spark, table_root, struct)
     if where is not None:
         rows = rows.where(where)
     columns = [f.name for f in struct.fields]
-    if len(batch_ids(rows)) <= 1:
-        # Every batch is written one row per key, so a table of one batch
-        # (a fresh or compacted table) needs no reduction and no shuffle.
+    if compacted:
         return rows.select(*columns)
     return latest_per_key(rows.drop(BATCH_COLUMN), key, order).select(*columns)
 
 
-def batch_ids(rows: DataFrame) -> set[str]:
-    """The batch folders a scan reads, from the file listing done at planning."""
-    marker = f"/{BATCH_COLUMN}="
-    return {p.split(marker, 1)[1].split("/", 1)[0] for p in rows.inputFiles() if marker in p}
-
-
 def compact(
     spark: SparkSession,
     table_root: str,

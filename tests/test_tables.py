@@ -5,6 +5,7 @@ from test_reports import edge_events
 from pagepulse.operators import pages as PG
 from pagepulse.plans import tables as P
 from pagepulse.session import new_run_dir
+from pagepulse.sources import keyed
 
 
 def _seqs(df):
@@ -57,6 +58,13 @@ def test_upsert_twice_changes_nothing(spark):
     assert normalized(PG.read_table(spark, PG.BY_DOMAIN, root).collect()) == once
 
 
+def test_reading_does_not_rely_on_how_a_batch_was_written(spark):
+    root = new_run_dir(spark, "raw_batch")
+    rows = PG.table_rows(edge_events(spark), PG.BY_DOMAIN)
+    keyed.append_batch(rows.unionByName(rows), root, keyed.new_batch_id())
+    assert _seqs(PG.read_table(spark, PG.BY_DOMAIN, root)) == [1, 2, 3, 5, 6, 8, 9, 10]
+
+
 def test_key_filter_reaches_scan(spark):
     ev = edge_events(spark)
     root = new_run_dir(spark, "pushdown")
