@@ -36,7 +36,9 @@ class Encoder:
     """Token ids of texts as little-endian 32-bit numbers; each distinct word is encoded once.
 
     The byte-level vocabulary never joins a space to what stands before it, so a
-    text can be cut at its spaces, unless white space follows one.
+    text can be cut at its spaces, unless white space follows one. A text that
+    spells out one of the vocabulary's marks, such as the end of a text, is
+    encoded whole, and the mark gets its own id.
     """
 
     def __init__(self, path: str):
@@ -44,7 +46,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.marks = [mark.content for mark in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
         spaced = self.tokenizer.encode(" a", add_special_tokens=False).tokens[0][0]
         vocabulary = self.tokenizer.get_vocab()
@@ -64,7 +66,7 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         whole = re.compile(r" \s")
-        parts = [None if whole.search(t) else t.split(" ") for t in texts]
+        parts = [None if whole.search(t) or any(m in t for m in self.marks) else t.split(" ") for t in texts]
         self.words.setdefault("", self._encode([" "])[0])
         new = list({w for p in parts if p for w in p[1:]} - self.words.keys())
         self._learn(new)

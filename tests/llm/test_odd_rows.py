@@ -13,7 +13,7 @@ from pagepulse.llm.decontaminate import contamination
 from pagepulse.llm.fingerprints import edited_likeness
 from pagepulse.llm.license_scan import license_notices
 from pagepulse.llm.near_duplicates import near_duplicate_groups
-from pagepulse.llm.packing import pack, plan_packing, sequences, token_pieces
+from pagepulse.llm.packing import Encoder, pack, plan_packing, sequences, token_pieces
 from pagepulse.llm.quality import quality_grades
 from pagepulse.llm.repeats import without_repeats
 from pagepulse.llm.secret_scan import BASE62, find_secrets, redact, redacted
@@ -101,6 +101,20 @@ def test_sequences_hold_the_documents(spark, odd_docs):
         assert built[r["sequence_id"]][4 * r["offset"] : 4 * (r["offset"] + r["length"])] == r["ids"]
 
 
+def test_marks_in_texts_get_their_own_id():
+    """The texts are made up for the test; each but the last spells out the mark that ends a text."""
+    import numpy as np
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], Q.TOKENIZER_FILE)
+    mark = "<|endoftext|>"
+    texts = [f"{mark}first words", f"in{mark}side a word", f"after a {mark} space", f"at the end {mark}", mark, "no mark < | endoftext"]
+    plain = Tokenizer.from_file(path)
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [plain.token_to_id(mark) in ids for ids in expected] == [True] * 5 + [False]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in Encoder(path)(texts)] == expected
+
+
 def test_plan_fills_sequences():
     import random
 
