@@ -1,8 +1,9 @@
 """Find benchmark passages in a corpus with a positional inverted index.
 
 The corpus is indexed by the benchmark's rarest words only. A window of
-benchmark words is looked up by its rarest word; the word's posting gives the
-place where the window would have to begin, and the words around it decide
+benchmark words is looked up by a few of its rarest words, one more than a near
+match may lack, so each match has at least one of them. A word's posting gives
+the place where the window would have to begin, and the words around it decide
 between an exact phrase, a near match and none.
 """
 
@@ -101,31 +102,33 @@ def benchmark_matches(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
     """Where windows of ``length`` benchmark words stand in the corpus.
 
     Returns the documents (row, doc_id, n_words) and the matches (row, item,
-    start, length, exact). A match that isn't exact has at least ``near_words``
-    of the window's words within ``length`` words of its rarest one. ``row``
-    tells rows with equal or missing ids apart.
+    start, length, exact), each once. A match that isn't exact has at least
+    ``near_words`` of the window's words in place, or as many different ones
+    within ``length`` words of one of its rarest. ``row`` tells rows with equal
+    or missing ids apart.
     """
     windows = stage(spark, benchmark_windows(benchmark, length), "windows")
     words = windows.select("*", F.posexplode("terms").alias("offset", "term"))
     counts = stage(spark, _term_counts(docs, _table(spark, words.select("term"))), "counts")
-    # a window with a word that the corpus lacks can only match nearly, so its rarest known word stands for it
-    rarest = words.join(counts, "term").groupBy("item", "terms").agg(F.min(F.struct("n", "offset", "term")).alias("rarest"))
-    rarest = stage(spark, rarest.select("item", "terms", "rarest.offset", "rarest.term"), "rarest")
-    index = stage(spark, _postings(docs, _table(spark, rarest.select("term")), length), "postings")
     size = F.size("terms")
+    # a word that the corpus lacks is the rarest of all: it uses up one of the places that may differ and has no postings
+    places = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term")))
+    rarest = words.join(counts, "term", "left").groupBy("item", "terms").agg(places.alias("places"))
+    rarest = rarest.select("item", "terms", F.inline(F.slice("places", 1, F.greatest(size - near_words + 1, F.lit(1))))).where("n > 0")
+    rarest = stage(spark, rarest.select("item", "terms", "offset", "term", F.size(F.array_distinct("terms")).alias("different")), "rarest")
+    index = stage(spark, _postings(docs, _table(spark, rarest.select("term")), length), "postings")
+    here = F.slice("around", F.lit(length) - F.col("offset"), size)
+    in_place = F.size(F.filter(F.zip_with(here, "terms", lambda a, b: a == b), lambda same: same))
+    # only windows that repeat a word can have enough words in place and too few different ones
+    repeating = (F.col("different") < size) & (F.col("shared") >= F.col("different") - size + near_words)
     found = (
         index.where("term is not null")
         .join(rarest, "term")
-        .select(
-            "row",
-            "item",
-            (F.col("place") - F.col("offset")).alias("start"),
-            size.alias("length"),
-            (F.slice("around", F.lit(length) - F.col("offset"), size) == F.col("terms")).alias("exact"),
-            F.size(F.array_intersect("terms", "around")).alias("shared"),
-        )
-        .where((F.col("exact") | (F.col("shared") >= near_words)))
-        .drop("shared")
+        .withColumn("shared", F.size(F.array_intersect("terms", "around")))
+        .withColumn("exact", here == F.col("terms"))
+        .where(F.col("exact") | (F.col("shared") >= near_words) | (repeating & (in_place >= near_words)))
+        .select("row", "item", (F.col("place") - F.col("offset")).alias("start"), size.alias("length"), "exact")
+        .distinct()
     )
     return index.where("term is null").select("row", "doc_id", "n_words"), found
 

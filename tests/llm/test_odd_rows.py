@@ -71,6 +71,21 @@ def test_values_of_odd_rows(spark, odd_docs, benchmark):
     assert kept[2**40]["kept"] == "end" and kept[14]["n_removed"] == 0 and kept[15]["kept"] == "a b c d e f"
 
 
+def test_near_matches_without_the_rarest_word(spark):
+    """The passages are made up for the test; each copy has one word replaced."""
+    item = [f"w{n}" for n in range(15)]
+    copy = " ".join(item).replace("w7", "other")
+    saying = "to be or not to be that is the question"
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, saying)], "item_id long, text string")
+    # the replaced words stand once in other documents, all others twice or more
+    rest = " x ".join(w for w in [*item, *saying.split()] if w not in ("w7", "question"))
+    rows = [(1, copy), (2, "w7 alone"), (3, saying.replace("question", "answer")), (4, "a question"), (5, rest), (6, " ".join(item))]
+    got = {r["doc_id"]: r for r in contamination(spark, spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert {d: (r["n_hit"], r["n_items"], r["n_near_items"]) for d, r in got.items()} == {
+        1: (0, 0, 1), 2: (0, 0, 0), 3: (0, 0, 1), 4: (0, 0, 0), 5: (0, 0, 0), 6: (15, 1, 0)
+    }
+
+
 def test_number_of_hash_ranges_changes_no_result(spark, corpus):
     docs = spark.read.parquet(f"{data_root()}/documents.parquet")
     one, many = (sorted(map(tuple, without_repeats(spark, docs, digest=True, slots=n).collect())) for n in (1, 3000))
