@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm.tables import row_ids, stage, text_steps
+from pagepulse.llm.tables import row_ids, stage, text_steps, with_row_numbers
 from pagepulse.llm.words import NOT_SPACE, Words, words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -30,7 +30,8 @@ LAST = (1 << 63) - 1
 #: Bytes of text for each range of hashes: one task compares a range at a time, so this bounds its memory.
 RANGE_BYTES = 1 << 25
 #: Places in one ``step`` of texts and their hashes, with the ids and first words of the documents that hold them.
-#: ``slot`` is the range of the hashes; rows without hashes hold places that need no lookup.
+#: ``slot`` is the range of the hashes. One row of each step has no hashes: it holds places that need no lookup, and
+#: the row numbers and first words of all the step's documents, by which the answers find their rows.
 PACKED = "slot int, step long, docs binary, first binary, gaps binary, hashes binary"
 ANSWERED = "step long, docs binary, first binary, gaps binary"
 
@@ -50,20 +51,21 @@ def _holders(of: np.ndarray, ids: np.ndarray, first: np.ndarray) -> tuple[bytes,
     return ids[one].astype("<i8").tobytes(), first[one].astype("<u4").tobytes()
 
 
-def _packed(step: int, ids: np.ndarray, words: Words, at: np.ndarray, hashes: np.ndarray, known: np.ndarray, slots: int, kind: str) -> pa.RecordBatch:
-    """A row for each range of hash values, and one for the ``known`` places."""
+def _packed(
+    step: int, numbers: np.ndarray, ids: np.ndarray, words: Words, at: np.ndarray, hashes: np.ndarray, known: np.ndarray, slots: int, kind: str
+) -> pa.RecordBatch:
+    """A row for each range of hash values, and one for the ``known`` places and the row ``numbers``."""
     slot = ((hashes >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)).astype(np.int32)
     order = np.argsort(slot, kind="stable")
     cuts = np.searchsorted(slot[order], np.arange(slots + 1))
-    rows = [(n, at[order[a:b]], hashes[order[a:b]].astype(kind).tobytes()) for n, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-    if len(known):
-        rows.append((step % slots, known, None))
-    slot_, places, keys = zip(*rows) if rows else ((), (), ())
-    gaps = [_planes(np.diff(p, prepend=0)) for p in places]
-    docs, first = zip(*(_holders(words.text[p], ids, words.first) for p in places)) if rows else ((), ())
-    columns = [pa.array(slot_, pa.int32()), pa.array([step] * len(rows), pa.int64())]
-    columns += [pa.array(c, pa.binary()) for c in (docs, first, gaps, keys)]
-    return pa.RecordBatch.from_arrays(columns, names=["slot", "step", "docs", "first", "gaps", "hashes"])
+    rows = [(step % slots, step, *_holders(words.text, numbers, words.first), _planes(np.diff(known, prepend=0)), None)]
+    for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if b > a:
+            places = at[order[a:b]]
+            gaps = _planes(np.diff(places, prepend=0))
+            rows.append((n, step, *_holders(words.text[places], ids, words.first), gaps, hashes[order[a:b]].astype(kind).tobytes()))
+    types = (pa.int32(), pa.int64(), *[pa.binary()] * 4)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["slot", "step", "docs", "first", "gaps", "hashes"])
 
 
 def _runs(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,7 +97,7 @@ def _later_windows(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _lookup(packed: DataFrame, kind: str, find) -> DataFrame:
-    """Compare the hashes of each range; ``find`` picks rows by (keys, ids, places). Returns doc and its places."""
+    """Compare the hashes of each range; ``find`` picks rows by (keys, ids, places). Returns row numbers and their places."""
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.select(["step", "docs", "first", "gaps", "hashes"]).to_pylist()
@@ -107,38 +109,41 @@ def _lookup(packed: DataFrame, kind: str, find) -> DataFrame:
             keys.append(np.frombuffer(r["hashes"], kind))
             ids.append(np.frombuffer(r["docs"], "<i8")[doc])
             places.append(at - first[doc])
-            held.append((at, doc))
+            held.append(at)
         found = np.sort(find(*map(np.concatenate, (keys, ids, places))))
-        ends = np.cumsum([0, *(len(at) for at, _ in held)])
+        ends = np.cumsum([0, *map(len, held)])
         cuts = np.searchsorted(found, ends)
-        for r, (at, doc), start, a, b in zip(asked, held, ends, cuts, cuts[1:]):
-            hit = found[a:b] - start
-            r["gaps"] = _planes(np.diff(at[hit], prepend=0))
-            r["docs"], r["first"] = _holders(doc[hit], np.frombuffer(r["docs"], "<i8"), np.frombuffer(r["first"], "<u4"))
-        answers = [r for r in rows if r["gaps"]]
+        for r, at, start, a, b in zip(asked, held, ends, cuts, cuts[1:]):
+            r["gaps"] = _planes(np.diff(at[found[a:b] - start], prepend=0))
+            r["docs"] = r["first"] = None
+        answers = [r for r in rows if r["gaps"] or r["hashes"] is None]
         return pa.table({c: pa.array([r[c] for r in answers], pa.int64() if c == "step" else pa.binary()) for c in ("step", "docs", "first", "gaps")})
 
     def gather(table: pa.Table) -> pa.Table:
-        ids, first = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("docs", "<i8"), ("first", "<u4")))
-        first, one = np.unique(first.astype(np.int64), return_index=True)
+        numbers, first = (np.frombuffer(b"".join(table.column(c).drop_null().to_pylist()), kind) for c, kind in (("docs", "<i8"), ("first", "<u4")))
+        first = first.astype(np.int64)
         at = np.unique(np.concatenate([np.cumsum(_unplaned(g)) for g in table.column("gaps").to_pylist()]))
-        cuts = np.append(np.searchsorted(at, first), len(at)).astype(np.int32)
-        places = at - np.repeat(first, np.diff(cuts))
-        return pa.table({"doc": pa.array(ids[one]), "places": pa.ListArray.from_arrays(cuts, pa.array(places.astype(np.int32)))})
+        of = np.searchsorted(first, at, side="right") - 1
+        one = np.flatnonzero(np.diff(of, prepend=-1))
+        cuts = np.append(one, len(at)).astype(np.int32)
+        places = pa.array((at - first[of]).astype(np.int32))
+        return pa.table({"row": pa.array(numbers[of[one]]), "places": pa.ListArray.from_arrays(cuts, places)})
 
     # answers go back packed by step, so that each document gets one row and not one for each range
     answers = packed.groupBy("slot").applyInArrow(compare, ANSWERED)
-    found = answers.groupBy("step").applyInArrow(gather, "doc long, places array<int>")
-    return found.groupBy("doc").agg(F.flatten(F.collect_list("places")).alias("places"))
+    return answers.groupBy("step").applyInArrow(gather, "row long, places array<int>")
 
 
 def repeated_windows(spark: SparkSession, texts: DataFrame, window: int, slots: int) -> DataFrame:
-    """``doc`` and ``places``: the first words of windows that a smaller ``doc`` has as well."""
+    """``row`` and ``places``: the first words of windows that a text with a smaller ``doc`` has as well.
+
+    ``texts`` has the columns row, doc and text; ``row`` is different in each row, ``doc`` need not be.
+    """
     block = (window + 1) // 2
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step, batch in enumerate(text_steps(batches)):
-            words, ids = words_of(batch.column(1), NOT_SPACE), batch.column(0).to_numpy()
+            words, numbers, ids = words_of(batch.column(2), NOT_SPACE), batch.column(0).to_numpy(), batch.column(1).to_numpy()
             at, hashes = words.windows(block)
             of = words.text[at]
             # what documents of this batch share is known here; one block then asks for all
@@ -146,15 +151,15 @@ def repeated_windows(spark: SparkSession, texts: DataFrame, window: int, slots:
             ask = np.ones(len(at), bool)
             ask[known] = False
             ask[one] = True
-            yield _packed(row_ids(step, 1)[0], ids, words, at[ask], hashes[ask], np.sort(at[known]), slots, "<u4")
+            yield _packed(row_ids(step, 1)[0], numbers, ids, words, at[ask], hashes[ask], np.sort(at[known]), slots, "<u4")
 
     hits = _lookup(texts.mapInArrow(probes, PACKED), "<u4", lambda keys, ids, places: _shared_blocks(keys, ids, places, block)[0])
     hits = stage(spark, hits, "hits")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step, batch in enumerate(text_steps(b.filter(b.column(2).is_valid()) for b in batches)):
-            words, ids = words_of(batch.column(1), NOT_SPACE), batch.column(0).to_numpy()
-            lists = batch.column(2)
+        for step, batch in enumerate(text_steps(b.filter(b.column(3).is_valid()) for b in batches)):
+            words, numbers, ids = words_of(batch.column(2), NOT_SPACE), batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            lists = batch.column(3)
             doc = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy(zero_copy_only=False))
             hit = words.first[doc] + lists.flatten().to_numpy()
             # windows that hold a hit begin up to half a window before it
@@ -167,10 +172,10 @@ def repeated_windows(spark: SparkSession, texts: DataFrame, window: int, slots:
             known = _later_windows(hashes, ids[words.text[at]])
             ask = np.ones(len(at), bool)
             ask[known] = False
-            yield _packed(row_ids(step, 1)[0], ids, words, at[ask], hashes[ask], np.sort(at[known]), slots, "<u8")
+            yield _packed(row_ids(step, 1)[0], numbers, ids, words, at[ask], hashes[ask], np.sort(at[known]), slots, "<u8")
 
     # a left join, so that its shuffle of the texts also serves the one that removes the words
-    near = texts.join(hits, "doc", "left").select("doc", "text", "places")
+    near = texts.join(hits, "row", "left").select("row", "doc", "text", "places")
     return _lookup(near.mapInArrow(windows, PACKED), "<u8", lambda keys, ids, places: _later_windows(keys, ids))
 
 
@@ -181,15 +186,16 @@ def without_repeats(spark: SparkSession, docs: DataFrame, window: int = 13, dige
     document with a smaller doc_id; what is removed elsewhere doesn't matter.
     ``kept`` has the other words, joined by one space, or with ``digest`` the
     SHA-256 of that text. Null texts have no words. Documents without an id come
-    last and are compared with the others only; rows that share an id count as
-    one document and should hold the same text. ``slots`` is the number of hash
-    ranges, each compared in one task: by default one for each ``RANGE_BYTES`` of
-    text, and no fewer than the session's shuffle partitions.
+    last and are compared with the others only, and so are rows that share an id;
+    each row loses its own repeats alone. ``slots`` is the number of hash ranges,
+    each compared in one task: by default one for each ``RANGE_BYTES`` of text,
+    and no fewer than the session's shuffle partitions.
     """
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), "text")
+    texts = with_row_numbers(spark, texts, "row").select("row", "doc", "text")
     if slots is None:
-        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"), "text")
     removed = repeated_windows(spark, texts, window, slots)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,4 +217,4 @@ def without_repeats(spark: SparkSession, docs: DataFrame, window: int = 13, dige
             columns = zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return texts.join(removed, "doc", "left").select("doc", "text", "places").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    return texts.join(removed, "row", "left").select("doc", "text", "places").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")

@@ -63,6 +63,11 @@ def row_ids(count_from: int, rows: int) -> range:
     return range(first, first + rows)
 
 
+def with_row_numbers(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Add a number of its own to each row, whatever ids the rows have; written, so that the numbers stay as they are."""
+    return stage(spark, df.withColumn(name, F.monotonically_increasing_id()), "rows")
+
+
 def number_within(spark: SparkSession, df: DataFrame, key: str, name: str) -> DataFrame:
     """Number the rows of each ``key`` from 0 without gaps, in no set order, as column ``name``.
 

@@ -86,6 +86,18 @@ def test_near_matches_without_the_rarest_word(spark):
     }
 
 
+def test_rows_without_an_id_of_their_own_lose_only_their_own_repeats(spark):
+    """The texts are made up for the test: two rows lack an id and two share one, each pair of different length."""
+    passage = " ".join(f"p{n}" for n in range(13))
+    lead = " ".join(f"lead{n}" for n in range(40))
+    clean = " ".join(f"clean{n}" for n in range(50))
+    rows = [(1, passage), (None, f"{lead} {passage}"), (None, clean), (None, "short"), (7, f"{passage} {lead}"), (7, clean)]
+    got = without_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # the rows with id 7 come before those without one
+    expected = [(1, 13, 0, passage), (None, 53, 53, ""), (None, 50, 50, ""), (None, 1, 0, "short"), (7, 53, 13, lead), (7, 50, 0, clean)]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
 def test_number_of_hash_ranges_changes_no_result(spark, corpus):
     docs = spark.read.parquet(f"{data_root()}/documents.parquet")
     one, many = (sorted(map(tuple, without_repeats(spark, docs, digest=True, slots=n).collect())) for n in (1, 3000))
