@@ -157,6 +157,20 @@ def test_plan_fills_sequences():
     assert plan.sequences <= 1.02 * sum(fill) / 1024
 
 
+def test_pipeline_drops_rows_without_an_id_of_their_own(spark):
+    """The texts are made up for the test, but for one item of the benchmark."""
+    root = data_root()
+    item = spark.read.parquet(f"{root}/benchmark.parquet").where("length(text) > 100").first()["text"]
+    copied, other, alone = (" ".join(f"{w}{n}" for n in range(60)) for w in ("copied", "other", "alone"))
+    rows = [(None, copied), (None, copied), (9, copied), (4, other), (4, other), (None, other), (None, alone), (None, item), (5, item)]
+    ids = lambda df: sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=str)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one = corpus_pipeline.keep_one_of_each_group(spark, docs, root)
+    assert ids(one) == sorted([(9, copied), (4, other), (None, alone), (5, item)], key=str)
+    clean = corpus_pipeline.drop_benchmark_copies(spark, docs, root)
+    assert ids(clean) == sorted(rows[:7], key=str)
+
+
 def test_pipeline_keeps_clean_documents(spark):
     root = data_root()
     docs = spark.read.parquet(f"{root}/documents.parquet")
