@@ -118,5 +118,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """
     labels = labels.where("doc_id is not null").dropDuplicates(["doc_id"])
     share = min(1.0, rows / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    # 63 bits of the hash, so that the share of any number of labels is above zero
+    most = (1 << 63) - 1
+    chosen = labels.where(F.xxhash64("doc_id").bitwiseAND(F.lit(most)) <= min(most, int(share * (1 << 63))))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -17,6 +17,7 @@ from pagepulse.llm.packing import Encoder, pack, plan_packing, sequences, token_
 from pagepulse.llm.quality import quality_grades
 from pagepulse.llm.repeats import without_repeats
 from pagepulse.llm.secret_scan import BASE62, find_secrets, redact, redacted
+from pagepulse.llm.tables import labelled_sample
 from pagepulse.llm.toxicity import toxicity_scores
 
 
@@ -104,6 +105,13 @@ def test_number_of_hash_ranges_changes_no_result(spark, corpus):
     assert one == many and any(row[2] for row in one)
 
 
+def test_sample_of_very_many_labels_is_not_empty(spark):
+    labels = spark.range(6_000_000).withColumnRenamed("id", "doc_id")
+    docs = labels.withColumn("text", F.lit(""))
+    assert 0 < labelled_sample(docs, labels, 5).count() < 20
+    assert labelled_sample(docs.limit(100), labels.limit(100), 100).count() == 100
+
+
 def test_made_up_secrets():
     """The credentials are made up for the test; the forge token's checksum fits its text."""
     from zlib import crc32
