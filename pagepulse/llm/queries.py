@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from pagepulse.llm.balance import balanced_shards
 from pagepulse.llm.decontaminate import contamination
+from pagepulse.llm.fill_middle import fill_in_middle, restored
 from pagepulse.llm.fingerprints import edited_likeness
 from pagepulse.llm.license_scan import license_notices
+from pagepulse.llm.mixing import source_mix
 from pagepulse.llm.near_duplicates import near_duplicate_groups
 from pagepulse.llm.packing import pack, token_pieces
 from pagepulse.llm.quality import quality_grades
@@ -18,6 +20,7 @@ from pagepulse.llm.repeats import without_repeats
 from pagepulse.llm.secret_scan import secret_spans, span_digest
 from pagepulse.llm.tables import read_documents
 from pagepulse.llm.toxicity import toxicity_scores
+from pagepulse.llm.whitening import whitened_embeddings
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -93,3 +96,21 @@ def run_license_scan(spark: SparkSession, root: str) -> DataFrame:
 def run_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of a half-replaced copy, and how alike they are."""
     return edited_likeness(spark, read_documents(spark, root))
+
+
+def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Mix all sources to weights of 1, 2 and 3 in turn, with no document taken more than three times."""
+    return source_mix(spark, read_documents(spark, root))
+
+
+def run_fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training and restore it: digests of both texts."""
+    moved = fill_in_middle(read_documents(spark, root))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    back = digest(restored(F.col("output"), F.col("form"))).alias("restored_sha256")
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), back)
+
+
+def run_whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the 32 directions in which they differ most, in standard deviations."""
+    return whitened_embeddings(spark, _table(spark, root, "embeddings"))

@@ -36,6 +36,9 @@ DISGUISED = re.compile(r"(?<![^\s])[^\W\d_]+[0-9@$!*]+[^\W\d_][^\s]*")
 EDGES = ".,;:!?\"'()[]{}<>*#$%&|-_"
 CAPITALS = bytes(range(65, 91))
 MARKS = b"!?*#$%&@"
+#: A word is telling if this share of its rows is toxic, against odds of 10,000 to 1 (as a logarithm).
+PURE = 0.8
+EVIDENCE = 9.2
 PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 FEATURES = ["size", "insults", "any_insult", "learned", "any_learned", "addressed", "capitals", "marks", "punctuation", "disguised"]
 
@@ -61,13 +64,24 @@ def features(text: str, learned: frozenset[str]) -> tuple[float, ...]:
     )
 
 
-def telling_words(train: DataFrame, limit: int = 200) -> frozenset[str]:
-    """Words that at least 5% of the toxic rows have, and hardly any other row; ``limit`` at most."""
-    toxic = train.where("toxic = 1").count()
+def telling_words(train: DataFrame, limit: int = 20_000) -> frozenset[str]:
+    """Words of which four in five rows are toxic, too many to be chance; the ``limit`` surest at most.
+
+    The evidence compares a word's rows with the rate of toxic rows among all, so
+    a few rows are enough, however small the language that the word is from.
+    Copies of a text count once.
+    """
+    train = train.dropDuplicates(["text"])
+    rate = train.agg(F.avg("toxic")).first()[0]
+    if not rate or rate == 1:
+        return frozenset()
     word = F.explode(F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))).alias("word")
     counts = train.select(word, "toxic").groupBy("word").agg(F.sum("toxic").alias("hits"), F.count(F.lit(1)).alias("n"))
-    found = counts.where((F.col("hits") >= max(5, 0.05 * toxic)) & (F.col("hits") >= 0.8 * F.col("n")) & (F.length("word") > 2))
-    return frozenset(r["word"] for r in found.orderBy(F.desc("hits"), "word").limit(limit).collect())
+    clean = F.col("n") - F.col("hits")
+    surprise = lambda rows, expected: F.when(rows > 0, rows * F.log(rows / (F.col("n") * expected))).otherwise(0.0)
+    rated = counts.withColumn("evidence", surprise(F.col("hits"), rate) + surprise(clean, 1 - rate))
+    found = rated.where((F.col("hits") >= PURE * F.col("n")) & (F.col("evidence") >= EVIDENCE) & (F.length("word") > 2))
+    return frozenset(r["word"] for r in found.orderBy(F.desc("evidence"), "word").limit(limit).collect())
 
 
 def toxicity_model(spark: SparkSession, train: DataFrame) -> Callable[[Column], tuple[Callable[[DataFrame], DataFrame]]]:

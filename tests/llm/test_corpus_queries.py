@@ -182,13 +182,18 @@ def _auc(pairs):
 
 
 def test_toxicity_on_held_out_labels(spark):
-    labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{data_root('sf0.1')}/labels.parquet").collect()}
-    got = by_id(Q.run_toxicity_scores(spark, data_root("sf0.1")))
+    root = data_root("sf0.1")
+    labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{root}/labels.parquet").collect()}
+    langs = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang").collect()}
+    got = by_id(Q.run_toxicity_scores(spark, root))
     assert all(r["held_out"] == (crc32(str(d).encode()) % 5 == 0) and 0 <= r["score"] <= 1 for d, r in got.items())
-    held = sorted((r["score"], labels[d]) for d, r in got.items() if r["held_out"] and d in labels)
-    # a tenth of the labels are noise, which no text shows
-    assert _auc(held) > 0.75
-    assert np.mean([(s >= 0.5) == y for s, y in held]) > 0.92
+    held = [d for d, r in got.items() if r["held_out"] and d in labels]
+    assert _auc(sorted((got[d]["score"], labels[d]) for d in held)) > 0.95
+    caught, clean = defaultdict(list), []
+    for d in held:
+        (caught[langs[d]] if labels[d] else clean).append(got[d]["predicted"])
+    assert np.mean(sum(caught.values(), [])) >= 0.9 and np.mean(clean) <= 0.05
+    assert len(caught) == 4 and all(np.mean(c) >= 0.8 for c in caught.values())
 
 
 def test_quality_on_labels_that_the_sample_leaves_out(spark):
