@@ -17,6 +17,7 @@ from pagepulse.functions.fields import (
     parse_bot_flag,
     parse_event_time,
     parse_id,
+    text_value,
 )
 from pagepulse.schema import FEED_PAYLOAD
 
@@ -67,7 +68,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         parse_id(jc["performer"]["user_id"]).alias("user_id"),
         jc["performer"]["user_text"].alias("user_name"),
         parse_bot_flag(jc["performer"]["user_is_bot"]).alias("user_is_bot"),
-        jc["meta"]["id"].alias("event_id"),
+        text_value(jc["meta"]["id"]).alias("event_id"),
         reason.alias("reason"),
     ])
 

@@ -38,24 +38,39 @@ def parse_bot_flag(text: Column) -> Column:
     return F.coalesce(F.lower(text) == F.lit("true"), F.lit(False))
 
 
+def text_value(value: Column) -> Column:
+    """A JSON value as text if it is JSON text, else null."""
+    return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
+
+
+def integer_value(value: Column) -> Column:
+    """A JSON value as BIGINT if it is written as an integer that fits, else null."""
+    return F.when(F.schema_of_variant(value) == F.lit("BIGINT"), F.try_variant_get(value, "$", "bigint"))
+
+
 JSON_WHITESPACE = " \t\n\r"
+#: Field of the object that is put behind each text to show that all of it was read.
+END = "_end_of_text"
 
 
 def json_objects(text: Column, fields: T.StructType) -> Column:
-    """All objects of ``text``, read as the items of one JSON array.
+    """All objects of ``text``, read as the items of one JSON array, and a last one that marks the end.
 
     The JSON reader stops after the first value and ignores what follows. In
     an array nothing can follow unnoticed: a second object is a second item,
-    and anything else makes the array unreadable, which gives null.
+    and anything else makes the array unreadable, which gives null. A bracket
+    that closes the array early hides the end mark, which holds the text's hash.
     """
-    array = F.concat(F.lit("["), text, F.lit("]"))
-    return F.from_json(array, T.ArrayType(fields), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    array = F.concat(F.lit("["), text, F.lit(f',{{"{END}":"'), F.xxhash64(text).cast("string"), F.lit('"}]'))
+    items = T.StructType([*fields.fields, T.StructField(END, T.StringType())])
+    return F.from_json(array, T.ArrayType(items), {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def is_one_json_object(text: Column, objects: Column) -> Column:
     """True when ``text`` is one complete JSON object, given its ``json_objects``."""
     bare = F.btrim(text, F.lit(JSON_WHITESPACE))
-    one = (F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull()
+    ended = F.get(objects, F.lit(1))[END] == F.xxhash64(text).cast("string")
+    one = (F.size(objects) == 2) & F.get(objects, F.lit(0)).isNotNull() & ended
     return F.coalesce(one, F.lit(False)) & bare.startswith("{") & bare.endswith("}")
 
 

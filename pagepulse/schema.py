@@ -57,7 +57,8 @@ TOPIC_VALUE = T.StructType(
     ]
 )
 
-# The fields of one feed event payload that the jobs use.
+# The fields of one feed event payload that the jobs use. The event's id is
+# kept as a JSON value, because only text identifies an event.
 FEED_PAYLOAD = T.StructType(
     [
         T.StructField(
@@ -65,7 +66,7 @@ FEED_PAYLOAD = T.StructType(
             T.StructType(
                 [
                     T.StructField("domain", T.StringType()),
-                    T.StructField("id", T.StringType()),
+                    T.StructField("id", T.VariantType()),
                 ]
             ),
         ),

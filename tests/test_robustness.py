@@ -11,6 +11,7 @@ from pagepulse.functions import feed as FD
 from pagepulse.functions import records as RC
 from pagepulse.operators import activity as A
 from pagepulse.operators import reports as R
+from pagepulse.operators.log_audits import key_mismatches
 from pagepulse.operators.models import busy_span
 from pagepulse.operators.sequence import positions
 from pagepulse.plans import feed, topic
@@ -79,6 +80,8 @@ def test_the_top_users_report_moves_on_without_new_records(spark):
 
 #: Texts made up for the test that are not one JSON object.
 DAMAGED = [GOOD + GOOD, GOOD + "," + GOOD, GOOD + "}", GOOD + " junk}", GOOD.replace('"', "'"), GOOD[:-9], "{}]", "[" + GOOD + "]", "null", ""]
+DAMAGED += [GOOD + tail for tail in ("]", "] {}", "],{}", "] junk }", "],[{}", "]}", ",{}", "/**/{}")]
+DAMAGED += [GOOD.replace('"7"', number) for number in ("NaN", "Infinity", "-INF", "07", "+7")]
 
 
 def test_only_one_complete_json_object_is_valid(spark):
@@ -91,6 +94,15 @@ def test_only_one_complete_json_object_is_valid(spark):
     assert {r["reason"] for r in FD.parse_payloads(lines).collect()} == {"malformed_json"}
 
 
+def test_keys_that_differ_from_the_page_id(spark):
+    """Keys and values made up for the test."""
+    keys = {1: b"7", 2: b"8", 3: b"07", 4: None, 5: b"", 6: b"7 ", 7: b"8"}
+    rows = [(0, n, None, key, (GOOD[:-9] if n == 7 else GOOD).encode()) for n, key in keys.items()]
+    rows = spark.createDataFrame([*rows, rows[1]], schema.TOPIC_RECORDS)
+    got = sorted(tuple(r) for r in key_mismatches(rows).collect())
+    assert got == [(0, 2, "8", 7), (0, 3, "07", 7), (0, 5, "", 7), (0, 6, "7 ", 7)]
+
+
 @pytest.mark.parametrize("job", ["topic_rejects", "topic_arrival_delay", "topic_key_mismatches", "hourly_delay_percentiles"])
 def test_payloads_are_not_shuffled(spark, job):
     plan = getattr(topic, f"run_{job}")(spark, data_root())._jdf.queryExecution().executedPlan().toString()
