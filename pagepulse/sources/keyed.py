@@ -27,6 +27,24 @@ def new_batch_id(epoch: int | None = None) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def write_rows(rows: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
+    """Write rows to a new folder.
+
+    With ``sort_by`` the rows are range partitioned and sorted on those columns
+    before writing: each file then covers a narrow range of the lookup column,
+    so Parquet min/max statistics let an equality lookup skip whole files and
+    row groups, and a table partitioned by date gets few, evenly sized files
+    per date instead of one small file per task and date. Range bounds come
+    from a sample, so a hot value is split over several files.
+    """
+    if sort_by:
+        rows = rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+    writer = rows.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def append_batch(
     rows: DataFrame,
     table_root: str,
@@ -34,24 +52,13 @@ def append_batch(
     partition_by: list[str] | None = None,
     sort_by: list[str] | None = None,
 ) -> str:
-    """Write one batch of rows as a new batch folder of the table.
+    """Write one batch of rows as a new batch folder of the table, laid out as by ``write_rows``.
 
     Rows of a keyed table's batch must be one per key (see
-    ``operators.pages.upsert``). With ``sort_by`` the rows are range
-    partitioned and sorted on those columns before writing: each file then
-    covers a narrow range of the lookup column, so Parquet min/max
-    statistics let an equality lookup skip whole files and row groups, and
-    a table partitioned by date gets few, evenly sized files per date
-    instead of one small file per task and date. Range bounds come from a
-    sample, so a hot value is split over several files.
+    ``operators.pages.upsert``).
     """
     path = f"{table_root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-    if sort_by:
-        rows = rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    writer = rows.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    write_rows(rows, path, partition_by, sort_by)
     return path
 
 

@@ -71,7 +71,8 @@ def read_topic_stream(spark: SparkSession, options: dict[str, str], starting_off
     return df.select(*[f.name for f in schema.TOPIC_RECORDS.fields])
 
 
-def _start(frame: DataFrame, checkpoint: str, handle, mode: str = "append", available_now: bool = True) -> StreamingQuery:
+def start_batches(frame: DataFrame, checkpoint: str, handle, mode: str = "append", available_now: bool = True) -> StreamingQuery:
+    """Hand each micro-batch to ``handle``: once with all that has arrived, or every minute."""
     writer = frame.writeStream.option("checkpointLocation", checkpoint).outputMode(mode).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -117,7 +118,7 @@ def stream_hourly_counts(
     def handle(batch: DataFrame, epoch: int) -> None:
         keyed.append_batch(batch.withColumn("epoch", F.lit(epoch).cast("long")), sink, keyed.new_batch_id(epoch))
 
-    return _start(counts, checkpoint, handle, "update", available_now)
+    return start_batches(counts, checkpoint, handle, "update", available_now)
 
 
 def read_hourly_counts(spark: SparkSession, sink: str, as_of, hours: int = 6, count_name: str = "page_count") -> DataFrame:
@@ -139,7 +140,7 @@ def stream_feed_to_topic(lines: DataFrame, log_sink: str, quarantine: str, check
     def handle(batch: DataFrame, epoch: int) -> None:
         feed_plans.ingest(batch, log_sink, quarantine, batch_id=keyed.new_batch_id(epoch))
 
-    return _start(lines, checkpoint, handle, "append", available_now)
+    return start_batches(lines, checkpoint, handle, "append", available_now)
 
 
 def read_feed_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
@@ -169,7 +170,7 @@ def stream_topic_to_page_tables(records: DataFrame, root: str, checkpoint: str,
         finally:
             decoded.unpersist()
 
-    return _start(records, checkpoint, handle, "append", available_now)
+    return start_batches(records, checkpoint, handle, "append", available_now)
 
 
 def read_page_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -194,7 +195,7 @@ def stream_page_tables(events: DataFrame, root: str, checkpoint: str, available_
         finally:
             rows.unpersist()
 
-    return _start(events, checkpoint, handle, "append", available_now)
+    return start_batches(events, checkpoint, handle, "append", available_now)
 
 
 # Reject counts ----------------------------------------------------------------------
@@ -221,7 +222,7 @@ def stream_feed_reject_counts(lines: DataFrame, sink: str, checkpoint: str, avai
     def handle(batch: DataFrame, epoch: int) -> None:
         keyed.append_batch(batch, sink, keyed.new_batch_id(epoch))
 
-    return _start(rows, checkpoint, handle, "append", available_now)
+    return start_batches(rows, checkpoint, handle, "append", available_now)
 
 
 def read_reject_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -253,7 +254,7 @@ def stream_distinct_domains(events: DataFrame, sink: str, checkpoint: str, avail
     def handle(batch: DataFrame, epoch: int) -> None:
         keyed.append_batch(batch.withColumn("epoch", F.lit(epoch).cast("long")), sink, keyed.new_batch_id(epoch))
 
-    return _start(first, checkpoint, handle, "update", available_now)
+    return start_batches(first, checkpoint, handle, "update", available_now)
 
 
 def read_distinct_domains(spark: SparkSession, sink: str) -> DataFrame:
@@ -274,7 +275,7 @@ def stream_pages_by_timestamp(events: DataFrame, table_root: str, checkpoint: st
     def handle(batch: DataFrame, epoch: int) -> None:
         PG.upsert(batch, PG.BY_TIMESTAMP, table_root, keyed.new_batch_id(epoch))
 
-    return _start(events, checkpoint, handle, "append", available_now)
+    return start_batches(events, checkpoint, handle, "append", available_now)
 
 
 def user_daily_counts(spark: SparkSession, table_root: str) -> DataFrame:
@@ -337,7 +338,7 @@ def stream_top_user_pages(
         state["hour"] = end
         refresh_top_user_report(spark, landing, report_sink, now, hours, k, bid)
 
-    return _start(events, checkpoint, handle, "append", available_now)
+    return start_batches(events, checkpoint, handle, "append", available_now)
 
 
 def refresh_top_user_report(

@@ -136,19 +136,3 @@ def test_encode_then_decode_gives_the_row_back(spark, rows):
         assert (b.domain, b.rev_timestamp, b.page_title, b.page_id, b.user_id, b.user_name, b.user_is_bot) == (
             r.domain, r.rev_timestamp, r.page_title, r.page_id, r.user_id, r.user_name, r.user_is_bot
         )
-
-
-def test_capture_files_read_as_numbered_lines(spark, tmp_path):
-    first, second = FEED[:6], FEED[6:]
-    (tmp_path / "capture-0001.txt").write_text("\n".join(first) + "\n", encoding="utf-8")
-    (tmp_path / "capture-0002.txt").write_text("\r\n".join(second) + "\r\n", encoding="utf-8")
-    from pagepulse.sources.feed_text import read_feed_text
-
-    lines = read_feed_text(spark, str(tmp_path)).orderBy("line_id").collect()
-    captures = {}
-    for r in lines:
-        captures.setdefault(r.connection_id, []).append(r.line_text)
-    assert sorted(captures.values()) == sorted([first, second])
-    assert len({r.line_id for r in lines}) == len(FEED)
-    parsed = FD.parse_feed_payloads(read_feed_text(spark, str(tmp_path)))
-    assert parsed.count() == 4

@@ -17,7 +17,6 @@ from pagepulse.operators.sequence import positions
 from pagepulse.plans import feed, topic
 from pagepulse.session import new_run_dir
 from pagepulse.sources import topic as log
-from pagepulse.sources.feed_text import read_feed_text, stream_feed_text
 from pagepulse.sources.tables import read_feed_lines, read_page_creations, read_topic_records
 from pagepulse.streaming import jobs
 
@@ -147,15 +146,3 @@ def test_kafka_offsets_and_rows(spark):
     sent = log.kafka_rows(spark.createDataFrame(rows, schema.TOPIC_RECORDS).repartition(5)).collect()
     for p in (0, 1):
         assert [int(r["value"]) for r in sent if r["partition"] == p] == list(range(1, 51))
-
-
-def test_feed_text_of_two_folders_and_as_a_stream(spark, tmp_path):
-    for folder in ("one", "two"):
-        (tmp_path / folder).mkdir()
-        (tmp_path / folder / "capture.txt").write_text(":ok\ndata: {}\n")
-    one, two = (read_feed_text(spark, str(tmp_path / f)).collect() for f in ("one", "two"))
-    assert len({r["line_id"] for r in one + two}) == 4
-    run = new_run_dir(spark, "text")
-    query = stream_feed_text(spark, str(tmp_path / "one")).writeStream.option("checkpointLocation", f"{run}/checkpoint")
-    query.trigger(availableNow=True).format("parquet").start(f"{run}/out").awaitTermination()
-    assert normalized(spark.read.parquet(f"{run}/out").select("line_id", "line_text").collect()) == normalized([(r["line_id"], r["line_text"]) for r in one])
