@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagepulse.functions.fields import (
     decode_once,
+    integer_value,
     is_one_json_object,
     json_objects,
     parse_bot_flag,
@@ -73,6 +75,28 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     ])
 
 
+OFFSET_FIELDS = T.StructType(
+    [T.StructField("meta", T.StructType([T.StructField(name, T.VariantType()) for name in ("topic", "partition", "offset")]))]
+)
+
+
+def payload_offsets(payloads: DataFrame) -> DataFrame:
+    """Where the feed's own log holds each payload: received_at, topic, partition, offset.
+
+    Payloads that aren't one complete object or don't say so are left out;
+    those that fail another check were received all the same.
+    """
+    parsed = payloads.withColumn("_j", json_objects(F.col("payload"), OFFSET_FIELDS))
+    meta = F.get("_j", F.lit(0))["meta"]
+    whole = is_one_json_object(F.col("payload"), F.col("_j"))
+    found = decode_once(parsed, ["received_at"], [
+        F.when(whole, text_value(meta["topic"])).alias("topic"),
+        integer_value(meta["partition"]).alias("partition"),
+        integer_value(meta["offset"]).alias("offset"),
+    ])
+    return found.dropna(subset=["topic", "partition", "offset"])
+
+
 ACCEPTED_COLUMNS = [
     "line_id",
     "domain",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagepulse.functions.fields import (
     decode_once,
@@ -32,32 +33,41 @@ EVENT_COLUMNS = [
 ]
 
 
-def decode_values(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
+def decode_values(records: DataFrame, value_col: str = "msg_value", mend_old: bool = False) -> DataFrame:
     """Add the typed event fields and a reject ``reason`` to log records.
 
     ``reason`` is null for a valid record; otherwise the first failing check
     wins: empty_value, malformed_json, missing_domain, missing_page_id,
     bad_timestamp. The raw text of the value is kept as ``raw``.
+
+    ``mend_old`` adds ``old``, true for values without a user_name field, even
+    a null one, as an earlier producer wrote them, and drops the stray braces
+    that end some of their ids.
     """
     raw = F.col(value_col).cast("string")
-    parsed = records.withColumn("raw", raw).withColumn("_j", json_objects(raw, TOPIC_VALUE))
+    struct = T.StructType([T.StructField(f.name, T.VariantType() if mend_old and f.name == "user_name" else f.dataType) for f in TOPIC_VALUE.fields])
+    parsed = records.withColumn("raw", raw).withColumn("_j", json_objects(raw, struct))
     jc = F.get("_j", F.lit(0))
+    old = jc["user_name"].isNull()
+    number = lambda name: parse_id(F.when(old, F.regexp_replace(jc[name], r"\}+\z", "")).otherwise(jc[name]) if mend_old else jc[name])
+    page_id = number("page_id")
     reason = (
         F.when(F.col(value_col).isNull(), F.lit("empty_value"))
         .when(~is_one_json_object(F.col("raw"), F.col("_j")), F.lit("malformed_json"))
         .when(jc["domain"].isNull(), F.lit("missing_domain"))
-        .when(parse_id(jc["page_id"]).isNull(), F.lit("missing_page_id"))
+        .when(page_id.isNull(), F.lit("missing_page_id"))
         .when(parse_event_time(jc["rev_timestamp"]).isNull(), F.lit("bad_timestamp"))
     )
     return decode_once(parsed, [*records.columns, "raw"], [
         jc["domain"].alias("domain"),
         parse_event_time(jc["rev_timestamp"]).alias("rev_timestamp"),
         jc["page_title"].alias("page_title"),
-        parse_id(jc["page_id"]).alias("page_id"),
-        parse_id(jc["user_id"]).alias("user_id"),
-        jc["user_name"].alias("user_name"),
+        page_id.alias("page_id"),
+        number("user_id").alias("user_id"),
+        jc["user_name"].cast("string").alias("user_name"),
         parse_bot_flag(jc["user_is_bot"]).alias("user_is_bot"),
         reason.alias("reason"),
+        *([old.alias("old")] if mend_old else []),
     ])
 
 

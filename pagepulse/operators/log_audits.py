@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions import feed as FD
 from pagepulse.functions.records import decode_values
+from pagepulse.operators.intervals import unbroken_ranges
 from pagepulse.sources.tables import distinct_records
 
 
@@ -177,3 +178,17 @@ def connection_health(lines: DataFrame) -> DataFrame:
         F.coalesce("resent", F.lit(0)).alias("resent"),
         F.coalesce("ends_cut_off", F.lit(False)).alias("ends_cut_off"),
     )
+
+
+def received_ranges(lines: DataFrame) -> DataFrame:
+    """Unbroken ranges of feed offsets received, per topic and partition; what lies between two was never received.
+
+    Deliveries of an offset are counted before the ranges are formed, so an
+    event sent again and again costs one row per task.
+    """
+    offsets = FD.payload_offsets(FD.payload_lines(lines)).groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")
+    )
+    sums = [F.sum("deliveries").alias("deliveries"), F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received")]
+    ranges = unbroken_ranges(offsets, ["topic", "partition"], "offset", sums)
+    return ranges.withColumnsRenamed({"first": "first_offset", "last": "last_offset"})

@@ -74,6 +74,11 @@ def run_feed_connection_health(spark: SparkSession, root: str) -> DataFrame:
     return LA.connection_health(read_feed_lines(spark, root))
 
 
+def run_feed_received_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Ranges of feed offsets received without a gap, to see what has to be fetched again."""
+    return LA.received_ranges(read_feed_lines(spark, root))
+
+
 def ingest(lines: DataFrame, log_sink: str, quarantine: str, partitions: int = LOG_PARTITIONS, batch_id: str | None = None) -> None:
     """Append accepted payload lines to the log and rejects to the quarantine.
 
@@ -256,3 +261,25 @@ SELECT s.connection_id, s.first_received, s.last_received, s.lines,
        coalesce(c.resent, 0) AS resent, coalesce(c.ends_cut_off, false) AS ends_cut_off
 FROM spans s LEFT JOIN per_connection c USING (connection_id)
 """
+
+FEED_RECEIVED_RANGES_SQL = """
+WITH payloads AS (
+  SELECT received_at, regexp_replace(line_text, '^data: ?', '') AS payload FROM feed_lines WHERE starts_with(line_text, 'data:')
+), valid AS (
+  SELECT received_at, CASE WHEN json_valid(payload) THEN payload END AS j FROM payloads
+), typed AS (
+  SELECT json_extract_string(j, '$.meta.topic') AS topic,
+         CAST(json_extract_string(j, '$.meta.partition') AS BIGINT) AS "partition",
+         CAST(json_extract_string(j, '$.meta.offset') AS BIGINT) AS "offset", received_at
+  FROM valid
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.meta.topic') = 'VARCHAR'
+    AND json_type(j, '$.meta.partition') IN ('BIGINT', 'UBIGINT') AND json_type(j, '$.meta.offset') IN ('BIGINT', 'UBIGINT')
+), numbers AS (
+  SELECT topic, "partition", "offset", count(*) AS n, min(received_at) AS a, max(received_at) AS b FROM typed GROUP BY ALL
+), islands AS (
+  SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS island FROM numbers
+)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, CAST(sum(n) AS BIGINT) AS deliveries,
+       min(a) AS first_received, max(b) AS last_received
+FROM islands GROUP BY topic, "partition", island
+"""

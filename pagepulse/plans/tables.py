@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.operators import pages as PG
+from pagepulse.operators.versions import state_versions
 from pagepulse.plans.defaults import (
     DEFAULT_DOMAIN,
     DEFAULT_END_DATE,
@@ -44,6 +45,12 @@ def run_upsert_pages_by_timestamp(spark: SparkSession, root: str) -> DataFrame:
     return PG.read_table(spark, PG.BY_TIMESTAMP, build_table(spark, root, PG.BY_TIMESTAMP), compacted=True)
 
 
+def run_page_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state that the rows of pages_by_domain ever had, with the arrivals between which it held."""
+    state = ["rev_timestamp", "page_title", "user_id", "user_is_bot"]
+    return state_versions(read_page_creations(spark, root), PG.BY_DOMAIN.key, "seq", state)
+
+
 def run_distinct_domains(spark: SparkSession, root: str) -> DataFrame:
     return PG.distinct_domains(spark, build_table(spark, root, PG.BY_DOMAIN))
 
@@ -236,3 +243,16 @@ FROM (SELECT user_id, page_id, row_number() OVER (PARTITION BY user_id ORDER BY
       FROM (SELECT DISTINCT user_id, page_id FROM page_creations WHERE user_id IS NOT NULL))
 GROUP BY 1, 2
 """
+
+PAGE_VERSION_HISTORY_SQL = """
+WITH seen AS (
+  SELECT *, (rev_timestamp, coalesce('t' || page_title, ''), coalesce(CAST(user_id AS VARCHAR), ''), user_is_bot) AS state FROM page_creations
+), changes AS (
+  SELECT * FROM seen
+  QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY page_id, domain ORDER BY seq)
+)
+SELECT page_id, domain, row_number() OVER (PARTITION BY page_id, domain ORDER BY seq) AS version,
+       rev_timestamp, page_title, user_id, user_is_bot, seq AS from_seq,
+       lead(seq) OVER (PARTITION BY page_id, domain ORDER BY seq) AS until_seq
+FROM changes
+"""

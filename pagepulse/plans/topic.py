@@ -16,6 +16,7 @@ from pagepulse.functions import records as RC
 from pagepulse.operators import log_audits as LA
 from pagepulse.operators import pages as PG
 from pagepulse.operators import reports as R
+from pagepulse.operators.repair import as_newer_records, repaired_records
 from pagepulse.operators.sequence import positions
 from pagepulse.plans.defaults import DEFAULT_AS_OF, DEFAULT_HOURS, DEFAULT_TOP_K, LOG_PARTITIONS
 from pagepulse.session import new_run_dir
@@ -159,6 +160,31 @@ def run_land_topic_records(spark: SparkSession, root: str) -> DataFrame:
     return keyed.read_batches(spark, f"{run}/page_creations", LANDED).drop(keyed.BATCH_COLUMN)
 
 
+REPAIRED = T.StructType([*schema.TOPIC_RECORDS.fields, T.StructField("repaired", T.BooleanType())])
+
+
+def repair_log(spark: SparkSession, records: DataFrame, sink: str) -> None:
+    """Write a log anew with the records of its old producer repaired; invalid records are left out.
+
+    Records are parsed once into a written table of typed columns, which is
+    read for the accounts and for the records.
+    """
+    decoded = RC.decode_values(records, mend_old=True).where(F.col("reason").isNull())
+    staged = new_run_dir(spark, "decoded")
+    decoded.select("log_partition", "log_offset", "log_time", *RC.EVENT_COLUMNS, "old").write.parquet(staged)
+    events = distinct_records(spark.read.parquet(staged))
+    rows = as_newer_records(repaired_records(events))
+    keyed.append_batch(rows, sink, keyed.new_batch_id(), partition_by=["log_partition"], sort_by=["log_partition", "log_offset"])
+
+
+def run_repair_old_log_records(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the log into a new one and read that back."""
+    sink = new_run_dir(spark, "repaired_log")
+    repair_log(spark, read_topic_records(spark, root), sink)
+    rows = keyed.read_batches(spark, sink, REPAIRED).select("log_partition", "log_offset", "msg_value", "repaired")
+    return RC.decode_values(rows).select("log_partition", "log_offset", *RC.EVENT_COLUMNS, "repaired")
+
+
 def log_tables() -> list[PG.KeyedTable]:
     """The three page tables ordered by log arrival."""
     return [t.ordered_by(LOG_ORDER_FIELDS) for t in PG.TABLES]
@@ -431,3 +457,36 @@ SELECT s.time_start, s.time_start + INTERVAL 1 HOUR AS time_end,
 FROM slots s LEFT JOIN counts c USING (time_start)
 GROUP BY 1, 2
 """
+
+REPAIR_OLD_LOG_RECORDS_SQL = """
+WITH recs AS (
+  SELECT DISTINCT ON (log_partition, log_offset) *, decode(msg_value) AS raw FROM topic_records
+), valid AS (
+  SELECT *, CASE WHEN json_valid(raw) THEN raw END AS j FROM recs
+), parsed AS (
+  SELECT *, json_type(j, '$.user_name') IS NULL AS old,
+         CASE WHEN json_type(j, '$.user_name') IS NULL THEN '[}]*' ELSE '' END AS braces
+  FROM valid WHERE json_type(j) = 'OBJECT'
+), typed AS (
+  SELECT log_partition, log_offset, log_time, old,
+         json_extract_string(j, '$.domain') AS domain,
+         CASE WHEN regexp_full_match(json_extract_string(j, '$.rev_timestamp'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+              THEN try_strptime(json_extract_string(j, '$.rev_timestamp'), '%Y-%m-%dT%H:%M:%SZ') AT TIME ZONE 'UTC' END AS rev_timestamp,
+         json_extract_string(j, '$.page_title') AS page_title,
+         TRY_CAST(nullif(regexp_extract(json_extract_string(j, '$.page_id'), '^(-?[0-9]+)' || braces || '$', 1), '') AS BIGINT) AS page_id,
+         TRY_CAST(nullif(regexp_extract(json_extract_string(j, '$.user_id'), '^(-?[0-9]+)' || braces || '$', 1), '') AS BIGINT) AS user_id,
+         json_extract_string(j, '$.user_name') AS user_name,
+         coalesce(lower(json_extract_string(j, '$.user_is_bot')) = 'true', false) AS user_is_bot
+  FROM parsed
+), good AS (
+  SELECT * FROM typed WHERE domain IS NOT NULL AND page_id IS NOT NULL AND rev_timestamp IS NOT NULL
+), known AS (
+  SELECT user_id AS account, arg_max_null(user_name, (log_time, log_partition, log_offset)) AS name,
+         arg_max(user_is_bot, (log_time, log_partition, log_offset)) AS is_bot
+  FROM good WHERE NOT old AND user_id IS NOT NULL GROUP BY user_id
+)
+SELECT log_partition, log_offset, domain, rev_timestamp, page_title, page_id, user_id,
+       CASE WHEN old THEN name ELSE user_name END AS user_name,
+       CASE WHEN old THEN coalesce(is_bot, false) ELSE user_is_bot END AS user_is_bot, old AS repaired
+FROM good LEFT JOIN known ON user_id = account
+"""
