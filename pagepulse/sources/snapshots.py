@@ -124,13 +124,17 @@ def upsert_all(spark: SparkSession, root: str, version: int, tables: list[KeyedT
     commit(spark, root, version, folders)
 
 
+def set_base(spark: SparkSession, root: str, version: int, folders: dict[str, str]) -> None:
+    """Let readers start from ``folders``, which hold what they need of the tables as they stood after ``version``."""
+    _publish(spark, f"{root}/bases/{version:012d}", version, list(folders.items()))
+
+
 def add_base(spark: SparkSession, root: str, tables: list[KeyedTable]) -> None:
     """Write the latest rows of all tables anew, for readers to start from; a writer may go on meanwhile."""
     found = versions(spark, root, since_base=True)
     if len(found) < 2:
         return
-    folders = []
+    folders = {t.name: new_folder(root, t.name, found[-1]) for t in tables}
     for t in tables:
-        folders.append((t.name, new_folder(root, t.name, found[-1])))
-        write_rows(read_tables(spark, root, [t], found[-1])[t.name], folders[-1][1], t.partition_by, t.sort_by)
-    _publish(spark, f"{root}/bases/{found[-1]:012d}", found[-1], folders)
+        write_rows(read_tables(spark, root, [t], found[-1])[t.name], folders[t.name], t.partition_by, t.sort_by)
+    set_base(spark, root, found[-1], folders)
