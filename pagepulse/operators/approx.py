@@ -1,8 +1,8 @@
 """Approximate statistics for dashboards over very large logs.
 
 Each uses a bounded-memory Spark aggregate: HyperLogLog++ sketches for
-distinct counts, a Greenwald-Khanna summary for quantiles, a take-ordered
-top-k for heavy hitters and Bernoulli sampling for quick estimates.
+distinct counts, a Greenwald-Khanna summary for quantiles, a frequent-items
+sketch for heavy hitters and Bernoulli sampling for quick estimates.
 """
 
 from __future__ import annotations
@@ -23,20 +23,16 @@ def approx_distinct_creators(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_top_users(events: DataFrame, k: int = 20) -> DataFrame:
-    """Users with the most records over the whole log.
+def approx_top_users(events: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """Users with the most records over the whole log, found with bounded memory.
 
-    Counts are exact, kept in spillable hash aggregates across the
-    cluster; the top ``k`` are taken with a take-ordered plan that keeps
-    only ``k`` rows per task, so no task or the driver holds all users.
-    Exact counts lie within any error bound the estimate must meet.
+    Each task keeps a frequent-items sketch of ``tracked`` users at most, however
+    many there are, and the sketches are merged. With 10,000 tracked users an
+    estimate is off by less than 0.1% of all records.
     """
-    counts = (
-        events.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("est_count"))
-    )
-    return counts.orderBy(F.desc("est_count"), "user_id").limit(k)
+    named = events.where(F.col("user_id").isNotNull())
+    found = named.agg(F.call_function("approx_top_k", F.col("user_id"), F.lit(k), F.lit(tracked)).alias("top"))
+    return found.select(F.inline("top")).toDF("user_id", "est_count")
 
 
 def approx_pages_per_user_quantiles(events: DataFrame, quantiles: list[float] | None = None, accuracy: int = 10_000) -> DataFrame:

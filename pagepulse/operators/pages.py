@@ -34,6 +34,7 @@ class KeyedTable:
     partition_by: list[str]
     sort_by: list[str]
     order: tuple[str, ...] = ("seq",)
+    look_up: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -54,11 +55,12 @@ class KeyedTable:
             self.partition_by,
             self.sort_by,
             tuple(f.name for f in fields),
+            self.look_up,
         )
 
 
 BY_DOMAIN = KeyedTable(
-    "pages_by_domain", schema.PAGES_BY_DOMAIN, schema.PAGES_BY_DOMAIN_KEY, [], ["domain", "page_id"]
+    "pages_by_domain", schema.PAGES_BY_DOMAIN, schema.PAGES_BY_DOMAIN_KEY, [], ["domain", "page_id"], look_up=("page_id",)
 )
 BY_USER = KeyedTable(
     "pages_by_user", schema.PAGES_BY_USER, schema.PAGES_BY_USER_KEY, [], ["user_id", "page_id"]
@@ -91,7 +93,7 @@ def upsert(events: DataFrame, table: KeyedTable, table_root: str, batch_id: str
     """
     rows = latest_per_key(table_rows(events, table), table.key, list(table.order)).select(*table.columns)
     return keyed.append_batch(
-        rows, table_root, batch_id or keyed.new_batch_id(), table.partition_by, table.sort_by
+        rows, table_root, batch_id or keyed.new_batch_id(), table.partition_by, table.sort_by, list(table.look_up)
     )
 
 

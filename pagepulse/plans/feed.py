@@ -79,15 +79,25 @@ def run_feed_received_ranges(spark: SparkSession, root: str) -> DataFrame:
     return LA.received_ranges(read_feed_lines(spark, root))
 
 
-def ingest(lines: DataFrame, log_sink: str, quarantine: str, partitions: int = LOG_PARTITIONS, batch_id: str | None = None) -> None:
+def ingest(
+    lines: DataFrame, log_sink: str, quarantine: str, partitions: int = LOG_PARTITIONS, batch_id: str | None = None, staging: str | None = None
+) -> None:
     """Append accepted payload lines to the log and rejects to the quarantine.
 
     Both writes share one batch id, so a replayed batch is recognisable in
-    both places; readers see each line once either way. The parsed lines
-    are kept (memory, then local disk) for the two writes, so each payload
-    is parsed once; a lost block is recomputed from the lines.
+    both places; readers see each line once either way. Each payload is parsed
+    once: the parsed lines are written to the folder ``staging`` and read from
+    there. Without it, for micro-batches, they are kept in memory and on local
+    disk, and a lost block is parsed again.
     """
-    parsed = FD.parse_payloads(FD.payload_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = lines.sparkSession
+    parsed = FD.parse_payloads(FD.payload_lines(lines)).drop("line_text", "connection_id")
+    if staging:
+        payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+        parsed.withColumn("payload", payload).write.parquet(staging)
+        parsed = spark.read.parquet(staging)
+    else:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         batch = batch_id or keyed.new_batch_id()
         accepted = parsed.where(F.col("reason").isNull())
@@ -95,7 +105,8 @@ def ingest(lines: DataFrame, log_sink: str, quarantine: str, partitions: int = L
         rejects = parsed.where(F.col("reason").isNotNull()).select("line_id", "reason", "payload")
         keyed.append_batch(rejects, quarantine, batch)
     finally:
-        parsed.unpersist()
+        if not staging:
+            parsed.unpersist()
 
 
 def log_as_feed_rows(spark: SparkSession, log_sink: str) -> DataFrame:
@@ -107,7 +118,7 @@ def log_as_feed_rows(spark: SparkSession, log_sink: str) -> DataFrame:
 def run_ingest_feed_to_topic(spark: SparkSession, root: str, partitions: int = LOG_PARTITIONS) -> DataFrame:
     """Feed lines to a new log and quarantine; the log is read back."""
     run = new_run_dir(spark, "feed_ingest")
-    ingest(read_feed_lines(spark, root), f"{run}/log", f"{run}/quarantine", partitions)
+    ingest(read_feed_lines(spark, root), f"{run}/log", f"{run}/quarantine", partitions, staging=f"{run}/parsed")
     return log_as_feed_rows(spark, f"{run}/log").select(*FD.ACCEPTED_COLUMNS)
 
 
@@ -119,7 +130,7 @@ def feed_tables() -> list[PG.KeyedTable]:
 def run_feed_to_page_tables(spark: SparkSession, root: str, partitions: int = LOG_PARTITIONS) -> DataFrame:
     """Feed lines to the log, then the log to the three keyed tables."""
     run = new_run_dir(spark, "feed_tables")
-    ingest(read_feed_lines(spark, root), f"{run}/log", f"{run}/quarantine", partitions)
+    ingest(read_feed_lines(spark, root), f"{run}/log", f"{run}/quarantine", partitions, staging=f"{run}/parsed")
     rows = log_as_feed_rows(spark, f"{run}/log")
     tables = feed_tables()
     roots = {t.name: f"{run}/{t.name}" for t in tables}

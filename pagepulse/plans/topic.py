@@ -116,8 +116,8 @@ def run_topic_key_mismatches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine(decoded: DataFrame, folder: str, batch_id: str | None = None) -> None:
-    """Write invalid records with their reason and raw text to a quarantine."""
-    rejects = decoded.where(F.col("reason").isNotNull()).select(*[f.name for f in QUARANTINE.fields])
+    """Write invalid records with their reason and raw text to a quarantine, each once."""
+    rejects = distinct_records(decoded.where(F.col("reason").isNotNull()).select(*[f.name for f in QUARANTINE.fields]))
     keyed.append_batch(rejects, folder, batch_id or keyed.new_batch_id())
 
 
@@ -133,7 +133,7 @@ def land(decoded: DataFrame, dest: str) -> None:
     by ordered buckets of log time (no single-task sort). The numbering
     depends only on the log's contents, so a rerun writes the same table.
     """
-    valid = decoded.where(F.col("reason").isNull())
+    valid = distinct_records(decoded.where(F.col("reason").isNull()))
     numbered = positions(valid, LOG_ORDER, name="seq")
     rows = numbered.select(
         *[f.name for f in schema.PAGE_CREATIONS.fields], F.to_date("rev_timestamp").alias("event_date")
@@ -142,19 +142,22 @@ def land(decoded: DataFrame, dest: str) -> None:
 
 
 def stage_decoded(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
-    """Decode the log once into a written table that later steps read.
+    """Decode the log once into a written table of typed columns that later steps read.
 
     The write cuts the lineage: a lost executor later recomputes from
-    these files, not from the JSON, and each JSON value is parsed once.
+    these files, not from the JSON, and each JSON value is parsed once. Only
+    invalid records keep their text. Stored copies of a record stay, since
+    removing them here would shuffle every text.
     """
-    RC.decode_values(records).write.parquet(folder)
+    raw = F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw")
+    RC.decode_values(records).select(*LOG_ORDER, *RC.EVENT_COLUMNS, "reason", raw).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
 def run_land_topic_records(spark: SparkSession, root: str) -> DataFrame:
     """Land the log as a typed page-creation table; invalid records are quarantined."""
     run = new_run_dir(spark, "landed")
-    decoded = stage_decoded(spark, log_records(spark, root), f"{run}/decoded")
+    decoded = stage_decoded(spark, read_topic_records(spark, root), f"{run}/decoded")
     quarantine(decoded, f"{run}/quarantine")
     land(decoded, f"{run}/page_creations")
     return keyed.read_batches(spark, f"{run}/page_creations", LANDED).drop(keyed.BATCH_COLUMN)
@@ -229,7 +232,7 @@ def run_build_page_tables(spark: SparkSession, root: str) -> DataFrame:
     JSON is parsed a single time.
     """
     run = new_run_dir(spark, "page_tables")
-    decoded = stage_decoded(spark, log_records(spark, root), f"{run}/decoded")
+    decoded = stage_decoded(spark, read_topic_records(spark, root), f"{run}/decoded")
     quarantine(decoded, f"{run}/quarantine")
     tables = log_tables()
     roots = {t.name: f"{run}/{t.name}" for t in tables}

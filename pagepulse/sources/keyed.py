@@ -27,7 +27,13 @@ def new_batch_id(epoch: int | None = None) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-def write_rows(rows: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
+def write_rows(
+    rows: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    sort_by: list[str] | None = None,
+    look_up: list[str] | None = None,
+) -> None:
     """Write rows to a new folder.
 
     With ``sort_by`` the rows are range partitioned and sorted on those columns
@@ -36,12 +42,17 @@ def write_rows(rows: DataFrame, path: str, partition_by: list[str] | None = None
     row groups, and a table partitioned by date gets few, evenly sized files
     per date instead of one small file per task and date. Range bounds come
     from a sample, so a hot value is split over several files.
+
+    ``look_up`` names further columns that are looked up by value. Their values
+    lie all over the files, so each row group gets a Bloom filter of them.
     """
     if sort_by:
         rows = rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
     writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    for column in look_up or []:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
     writer.parquet(path)
 
 
@@ -51,6 +62,7 @@ def append_batch(
     batch_id: str,
     partition_by: list[str] | None = None,
     sort_by: list[str] | None = None,
+    look_up: list[str] | None = None,
 ) -> str:
     """Write one batch of rows as a new batch folder of the table, laid out as by ``write_rows``.
 
@@ -58,7 +70,7 @@ def append_batch(
     ``operators.pages.upsert``).
     """
     path = f"{table_root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-    write_rows(rows, path, partition_by, sort_by)
+    write_rows(rows, path, partition_by, sort_by, look_up)
     return path
 
 

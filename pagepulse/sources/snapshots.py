@@ -120,7 +120,7 @@ def upsert_all(spark: SparkSession, root: str, version: int, tables: list[KeyedT
     folders = {t.name: new_folder(root, t.name, version) for t in tables}
     for t in tables:
         latest = latest_per_key(table_rows(events, t), t.key, list(t.order)).select(*t.columns)
-        write_rows(latest, folders[t.name], t.partition_by, t.sort_by)
+        write_rows(latest, folders[t.name], t.partition_by, t.sort_by, list(t.look_up))
     commit(spark, root, version, folders)
 
 
@@ -136,5 +136,5 @@ def add_base(spark: SparkSession, root: str, tables: list[KeyedTable]) -> None:
         return
     folders = {t.name: new_folder(root, t.name, found[-1]) for t in tables}
     for t in tables:
-        write_rows(read_tables(spark, root, [t], found[-1])[t.name], folders[t.name], t.partition_by, t.sort_by)
+        write_rows(read_tables(spark, root, [t], found[-1])[t.name], folders[t.name], t.partition_by, t.sort_by, list(t.look_up))
     set_base(spark, root, found[-1], folders)

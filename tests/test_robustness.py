@@ -16,6 +16,7 @@ from pagepulse.operators.models import busy_span
 from pagepulse.operators.sequence import positions
 from pagepulse.plans import feed, topic
 from pagepulse.session import new_run_dir
+from pagepulse.sources import keyed
 from pagepulse.sources import topic as log
 from pagepulse.sources.tables import read_feed_lines, read_page_creations, read_topic_records
 from pagepulse.streaming import jobs
@@ -146,3 +147,24 @@ def test_kafka_offsets_and_rows(spark):
     sent = log.kafka_rows(spark.createDataFrame(rows, schema.TOPIC_RECORDS).repartition(5)).collect()
     for p in (0, 1):
         assert [int(r["value"]) for r in sent if r["partition"] == p] == list(range(1, 51))
+
+
+def test_staged_log_keeps_the_text_of_invalid_records_only(spark):
+    staged = topic.stage_decoded(spark, read_topic_records(spark, data_root()), f"{new_run_dir(spark, 'staged')}/decoded")
+    assert "msg_value" not in staged.columns and staged.where("reason is null and raw is not null").isEmpty()
+    assert not staged.where("reason = 'malformed_json' and raw is not null").isEmpty()
+
+
+def test_a_page_lookup_skips_row_groups_by_their_filters(spark):
+    """Each file spans all page ids, so their least and greatest values tell nothing."""
+    rows = spark.range(0, 400_000, 2, 4).select(F.col("id").alias("page_id"), F.concat(F.lit("d"), F.col("id") % 7).alias("domain"))
+
+    def rows_read(look_up):
+        path = f"{new_run_dir(spark, 'filters')}/t"
+        keyed.write_rows(rows, path, sort_by=["domain"], look_up=look_up)
+        found = spark.read.parquet(path).where("page_id = 100001")
+        assert found.collect() == []
+        plan = found._jdf.queryExecution().executedPlan()
+        return plan.collectLeaves().head().metrics().get("numOutputRows").get().value()
+
+    assert rows_read([]) > 0 and rows_read(["page_id"]) == 0
