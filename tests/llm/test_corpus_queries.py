@@ -1,6 +1,7 @@
 """Each corpus job against a plain, slow version of itself over the whole small table."""
 
 import os
+import random
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -12,6 +13,8 @@ from xxhash import xxh64_intdigest
 
 from helpers import data_root
 from pagepulse.llm import queries as Q
+from pagepulse.llm.license_scan import license_notices
+from pagepulse.llm.license_texts import LICENSE_TEXTS
 
 
 def by_id(df):
@@ -158,6 +161,27 @@ def test_license_scan(spark, corpus):
     assert any(r["n_base"] for r in got.values())
 
 
+def test_whole_licence_texts(spark):
+    """Licence texts with words put in, left out and replaced are found; texts that share their words are not."""
+    draw = random.Random(8)
+    rows, expected = [], {}
+    for label, text in LICENSE_TEXTS.items():
+        words = text.split()
+        edited = words[:]
+        for _ in range(5):
+            edited[draw.randrange(len(words) // 2, len(words))] = draw.choice(["", "edited", "two words"])
+        shuffled = draw.sample(words, len(words))
+        for kind, body in (("whole", text), ("edited", "Copyright Ann 2020. " * 40 + " ".join(edited) + " and more"), ("shuffled", " ".join(shuffled)), ("half", " ".join(words[: len(words) // 3]))):
+            expected[len(rows)] = (label, kind)
+            rows.append((len(rows), body))
+    rows += [(100, "merchantability sublicense " * 50_000)]
+    got = by_id(license_notices(spark.createDataFrame(rows, "doc_id long, text string"), more={}))
+    for doc, (label, kind) in expected.items():
+        found = got[doc]["labels"].split(",")
+        assert (label in found) == (kind in ("whole", "edited")) or (label == "apache-2" and got[doc]["n_base"]), (label, kind, found)
+    assert got[100]["labels"] == ""
+
+
 def test_fingerprints(spark, corpus):
     got = by_id(Q.run_fingerprints(spark, data_root()))
     order = sorted(corpus, reverse=True)
