@@ -18,12 +18,24 @@ STEP_BYTES = 1 << 20
 
 
 def _short_batches(spark: SparkSession) -> None:
-    """Hand texts to Python by the thousand: the usual ten thousand long ones fill a worker's memory."""
+    """Hand texts to Python by the thousand, or fewer long ones: the usual ten thousand fill a worker's memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` is called that in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The corpus table of ``root``: doc_id, text, lang, source, n_chars."""
+    """The corpus table of ``root``: doc_id, text, lang, source, n_chars.
+
+    Sets the session to hand rows to Python in smaller batches from now on.
+    """
     _short_batches(spark)
     return spark.read.parquet(f"{root}/documents.parquet")
 

@@ -179,6 +179,16 @@ def test_pipeline_drops_rows_without_an_id_of_their_own(spark):
     assert ids(clean) == sorted(rows[:7], key=str)
 
 
+def test_pipeline_steps_on_odd_rows(spark, odd_docs, no_docs):
+    """Extra columns keep their values, also those called like the steps' own."""
+    odd = odd_docs.withColumn("row_number", F.lit("mine")).withColumn("_row", F.lit("mine"))
+    for _, step in corpus_pipeline.STAGES[1:-1]:
+        kept = step(spark, odd, data_root())
+        assert kept.columns == odd.columns and not kept.isEmpty()
+        assert kept.where("row_number != 'mine' or _row != 'mine' or slot != 'x'").isEmpty()
+        assert step(spark, no_docs, data_root()).isEmpty()
+
+
 def test_pipeline_keeps_clean_documents(spark):
     root = data_root()
     docs = spark.read.parquet(f"{root}/documents.parquet")
