@@ -2,7 +2,9 @@
 
 Each step reads what the one before it kept. All but the last return the
 columns of the documents. Copies and benchmark passages are dropped row by
-row, so it doesn't matter if rows lack an id or share one.
+row, so it doesn't matter if rows lack an id or share one. Null and empty texts
+pass every step as empty ones and are packed as a lone end mark; no documents
+give no sequences.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pagepulse.llm.near_duplicates import near_duplicate_groups
 from pagepulse.llm.quality import graded, grades_of, quality_model
 from pagepulse.llm.queries import packed_pieces
 from pagepulse.llm.secret_scan import redacted
-from pagepulse.llm.tables import read_documents, stage, with_row_numbers
+from pagepulse.llm.tables import read_documents, stage, unused_name, with_row_numbers
 
 
 def keep_usable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,19 +28,21 @@ def keep_usable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose fingerprints are linked by three bits or fewer, keep one: that with the smallest id, if any has one."""
-    rows = with_row_numbers(spark, docs, "_row")
-    groups = near_duplicate_groups(spark, rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=3, max_bits=3)
-    members = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    row = unused_name(docs, "row_number")
+    rows = with_row_numbers(spark, docs, row)
+    groups = near_duplicate_groups(spark, rows.select(F.col(row).alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    members = rows.select(row, "doc_id").join(groups.select(F.col("doc_id").alias(row), "component_id"), row)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first")[row].alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
-    rows = with_row_numbers(spark, docs, "_row")
-    found = contamination(spark, rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
+    row = unused_name(docs, "row_number")
+    rows = with_row_numbers(spark, docs, row)
+    found = contamination(spark, rows.select(F.col(row).alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
