@@ -326,3 +326,16 @@ def title_prefix_counts(events: DataFrame) -> DataFrame:
     return events.groupBy(
         _day().alias("day"), "domain", title_prefix(F.col("page_title")).alias("prefix")
     ).agg(F.count(F.lit(1)).alias("records"))
+
+
+def creator_retention(events: DataFrame) -> DataFrame:
+    """Share of the accounts first seen on a day that create pages again on each later day.
+
+    An account is reduced to its set of active days, which is combined in each
+    task before the shuffle, so busy accounts weigh no more than others.
+    """
+    days = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.collect_set(F.to_date("rev_timestamp")).alias("days"))
+    active = days.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    counts = active.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_number")).agg(F.count(F.lit(1)).alias("active_creators"))
+    size = F.max(F.when(F.col("day_number") == 0, F.col("active_creators"))).over(Window.partitionBy("cohort_day"))
+    return counts.select("cohort_day", "day_number", size.alias("cohort_size"), "active_creators", (F.col("active_creators") / size).alias("retention"))

@@ -192,3 +192,18 @@ def received_ranges(lines: DataFrame) -> DataFrame:
     sums = [F.sum("deliveries").alias("deliveries"), F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received")]
     ranges = unbroken_ranges(offsets, ["topic", "partition"], "offset", sums)
     return ranges.withColumnsRenamed({"first": "first_offset", "last": "last_offset"})
+
+
+def report_restatements(events: DataFrame, hours: int = 6) -> DataFrame:
+    """Hourly domain counts that changed after they were first reported.
+
+    ``events`` has the log_time of each record. first_count was known when the
+    hour closed, last_count when it left the report on the last ``hours`` full
+    hours; what final_count has more than that appeared in no report.
+    """
+    hour = F.date_trunc("hour", "rev_timestamp")
+    known = lambda after: F.count_if(F.unix_micros("log_time") < F.unix_micros(hour) + after * 3_600_000_000)
+    counts = events.groupBy(hour.alias("hour"), "domain").agg(
+        known(1).alias("first_count"), known(1 + hours).alias("last_count"), F.count(F.lit(1)).alias("final_count")
+    )
+    return counts.where(F.col("first_count") != F.col("final_count"))

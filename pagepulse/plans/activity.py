@@ -105,6 +105,11 @@ def run_domain_volume_spikes(spark: SparkSession, root: str, start=SPAN_START) -
     return A.domain_volume_spikes(read_page_creations(spark, root), start)
 
 
+def run_creator_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many creators come back on later days, by the day they were first seen."""
+    return A.creator_retention(read_page_creations(spark, root))
+
+
 def run_approx_distinct_creators(spark: SparkSession, root: str) -> DataFrame:
     return X.approx_distinct_creators(read_page_creations(spark, root))
 
@@ -307,3 +312,12 @@ SELECT CAST(rev_timestamp AS DATE) AS day, domain,
        count(*) AS records
 FROM page_creations GROUP BY 1, 2, 3
 """
+
+CREATOR_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT user_id, CAST(rev_timestamp AS DATE) AS day FROM page_creations WHERE user_id IS NOT NULL),
+firsts AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS cohort_day FROM days),
+sizes AS (SELECT cohort_day, count(DISTINCT user_id) AS cohort_size FROM firsts GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_number, cohort_size, count(*) AS active_creators,
+       count(*) / cohort_size AS retention
+FROM firsts JOIN sizes USING (cohort_day) GROUP BY cohort_day, day, cohort_size
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.operators import pages as PG
+from pagepulse.operators.page_audits import duplicate_titles, stale_rows
 from pagepulse.operators.versions import state_versions
 from pagepulse.plans.defaults import (
     DEFAULT_DOMAIN,
@@ -51,6 +52,16 @@ def run_page_version_history(spark: SparkSession, root: str) -> DataFrame:
     return state_versions(read_page_creations(spark, root), PG.BY_DOMAIN.key, "seq", state)
 
 
+def run_duplicate_page_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Pages of one domain with the same title apart from case and spacing, as candidates for merging."""
+    return duplicate_titles(read_page_creations(spark, root))
+
+
+def run_stale_page_table_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows under former creators and times that pages left behind when they were created again."""
+    return stale_rows(read_page_creations(spark, root))
+
+
 def run_distinct_domains(spark: SparkSession, root: str) -> DataFrame:
     return PG.distinct_domains(spark, build_table(spark, root, PG.BY_DOMAIN))
 
@@ -256,3 +267,30 @@ SELECT page_id, domain, row_number() OVER (PARTITION BY page_id, domain ORDER BY
        lead(seq) OVER (PARTITION BY page_id, domain ORDER BY seq) AS until_seq
 FROM changes
 """
+
+DUPLICATE_PAGE_TITLES_SQL = """
+WITH latest AS (
+  SELECT * FROM page_creations QUALIFY row_number() OVER (PARTITION BY page_id, domain ORDER BY seq DESC) = 1
+), titled AS (
+  SELECT domain, page_id, page_title, lower(trim(regexp_replace(page_title, '[_ ]+', ' ', 'g'), ' ')) AS plain
+  FROM latest WHERE page_title IS NOT NULL
+)
+SELECT domain, page_id, page_title, min(page_id) OVER same AS first_page_id, count(*) OVER same AS pages
+FROM titled WINDOW same AS (PARTITION BY domain, plain) QUALIFY count(*) OVER same > 1
+"""
+
+STALE_PAGE_TABLE_ROWS_SQL = """
+WITH cur AS (
+  SELECT * FROM page_creations QUALIFY row_number() OVER (PARTITION BY page_id, domain ORDER BY seq DESC) = 1
+), by_user AS (
+  SELECT * FROM page_creations WHERE user_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY page_id, user_id ORDER BY seq DESC) = 1
+), by_timestamp AS (
+  SELECT * FROM page_creations QUALIFY row_number() OVER (PARTITION BY page_id, rev_timestamp ORDER BY seq DESC) = 1
+)
+SELECT 'by_user' AS table_name, r.seq, r.page_id, r.domain, r.user_id, r.rev_timestamp, cur.seq AS current_seq
+FROM by_user r JOIN cur USING (page_id, domain) WHERE r.user_id IS DISTINCT FROM cur.user_id
+UNION ALL
+SELECT 'by_timestamp', r.seq, r.page_id, r.domain, r.user_id, r.rev_timestamp, cur.seq
+FROM by_timestamp r JOIN cur USING (page_id, domain) WHERE r.rev_timestamp <> cur.rev_timestamp
+"""

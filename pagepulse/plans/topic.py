@@ -115,6 +115,12 @@ def run_topic_key_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return LA.key_mismatches(read_topic_records(spark, root))
 
 
+def run_hourly_report_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly domain counts that changed after their first report, and records too late for any."""
+    decoded = RC.decode_values(read_topic_records(spark, root)).where(F.col("reason").isNull())
+    return LA.report_restatements(distinct_records(decoded.select(*LOG_ORDER, "domain", "rev_timestamp")))
+
+
 def quarantine(decoded: DataFrame, folder: str, batch_id: str | None = None) -> None:
     """Write invalid records with their reason and raw text to a quarantine, each once."""
     rejects = distinct_records(decoded.where(F.col("reason").isNotNull()).select(*[f.name for f in QUARANTINE.fields]))
@@ -493,3 +499,12 @@ SELECT log_partition, log_offset, domain, rev_timestamp, page_title, page_id, us
        CASE WHEN old THEN coalesce(is_bot, false) ELSE user_is_bot END AS user_is_bot, old AS repaired
 FROM good LEFT JOIN known ON user_id = account
 """
+
+HOURLY_REPORT_RESTATEMENTS_SQL = f"""
+WITH v AS (
+  SELECT date_trunc('hour', rev_timestamp) AS hour, domain, log_time FROM ({DECODED_LOG_SQL}) WHERE reason IS NULL
+)
+SELECT hour, domain, count(*) FILTER (WHERE log_time < hour + INTERVAL 1 HOUR) AS first_count,
+       count(*) FILTER (WHERE log_time < hour + INTERVAL 7 HOUR) AS last_count, count(*) AS final_count
+FROM v GROUP BY hour, domain HAVING first_count <> final_count
+"""
