@@ -91,9 +91,10 @@ def upsert(events: DataFrame, table: KeyedTable, table_root: str, batch_id: str
     a new batch folder; readers take the latest row per key over all
     batches, so applying the same batch twice changes nothing.
     """
-    rows = latest_per_key(table_rows(events, table), table.key, list(table.order)).select(*table.columns)
+    arrived = table_rows(events, table)
+    rows = latest_per_key(arrived, table.key, list(table.order)).select(*table.columns)
     return keyed.append_batch(
-        rows, table_root, batch_id or keyed.new_batch_id(), table.partition_by, table.sort_by, list(table.look_up)
+        rows, table_root, batch_id or keyed.new_batch_id(), table.partition_by, table.sort_by, list(table.look_up), arrived
     )
 
 

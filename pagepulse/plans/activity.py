@@ -31,7 +31,7 @@ def run_hourly_domain_counts_backfill(spark: SparkSession, root: str) -> DataFra
     """Hourly page, bot and anonymous counts over the whole log, written by date."""
     counts = A.hourly_backfill(read_page_creations(spark, root)).withColumn("date", F.to_date("hour"))
     dest = new_run_dir(spark, "hourly_backfill")
-    keyed.append_batch(counts, dest, keyed.new_batch_id(), partition_by=["date"], sort_by=["hour", "domain"])
+    keyed.append_batch(counts, dest, keyed.new_batch_id(), partition_by=["date"], sort_by=["hour", "domain"], like=counts)
     return keyed.read_batches(spark, dest, BACKFILL).select(
         "hour", "domain", "page_count", "bot_count", "anonymous_count"
     )

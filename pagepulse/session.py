@@ -15,10 +15,12 @@ def configure(spark: SparkSession) -> SparkSession:
     All event times are UTC, so the session clock is UTC: dates, hour
     truncation and rendered times then mean the same on every machine.
     Timestamps are written as INT64 microseconds so Parquet keeps min/max
-    statistics that filters on event time can use.
+    statistics that filters on event time can use. Tables have a folder for
+    each date; a hundred tasks list them, not one task for each folder.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", "100")
     return spark
 
 

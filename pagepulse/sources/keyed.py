@@ -13,12 +13,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagepulse.operators.latest import latest_per_key
 
 BATCH_COLUMN = "batch"
+#: Rows drawn to see which partition folders hold most of a batch.
+DRAWN = 256
 
 
 def new_batch_id(epoch: int | None = None) -> str:
@@ -27,12 +30,32 @@ def new_batch_id(epoch: int | None = None) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def _places(like: DataFrame, folder: str, order: str) -> Column:
+    """The value of ``order`` by which rows are dealt to tasks, so that small folders are shared out evenly.
+
+    A few broken clocks give a log thousands of days with a row or two. Side by
+    side, as they lie in time, one task would write all their files. So only
+    folders with a good part of the rows keep their own order; each other one
+    goes as a whole to the place of a row drawn from ``like``.
+    """
+    drawn = like.select(folder, order).where(F.col(order).isNotNull()).orderBy(F.rand()).limit(DRAWN)
+    found = drawn.select(F.col(folder).cast("string"), F.col(order).cast("string")).collect()
+    if not found:
+        return F.col(order)
+    types = like.schema
+    large = [F.lit(v).cast(types[folder].dataType) for v in sorted({r[0] for r in found if r[0] is not None})]
+    places = F.array(*[F.lit(r[1]) for r in found]).cast(T.ArrayType(types[order].dataType))
+    place = F.pmod(F.xxhash64(folder), F.lit(len(found))).cast("int")
+    return F.when(F.col(folder).isin(*large), F.col(order)).otherwise(F.get(places, place))
+
+
 def write_rows(
     rows: DataFrame,
     path: str,
     partition_by: list[str] | None = None,
     sort_by: list[str] | None = None,
     look_up: list[str] | None = None,
+    like: DataFrame | None = None,
 ) -> None:
     """Write rows to a new folder.
 
@@ -45,8 +68,15 @@ def write_rows(
 
     ``look_up`` names further columns that are looked up by value. Their values
     lie all over the files, so each row group gets a Bloom filter of them.
+
+    ``like`` is for tables whose partition columns follow from the sort columns,
+    such as dates from times: the same rows, or those they were made from if that
+    is cheaper to read. A sample of them tells how to share out small folders.
     """
-    if sort_by:
+    if sort_by and partition_by and like is not None:
+        dealt = [_places(like, partition_by[0], sort_by[0]), *partition_by, *sort_by]
+        rows = rows.repartitionByRange(*dealt).sortWithinPartitions(*partition_by, *sort_by)
+    elif sort_by:
         rows = rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
     writer = rows.write.mode("errorifexists")
     if partition_by:
@@ -63,6 +93,7 @@ def append_batch(
     partition_by: list[str] | None = None,
     sort_by: list[str] | None = None,
     look_up: list[str] | None = None,
+    like: DataFrame | None = None,
 ) -> str:
     """Write one batch of rows as a new batch folder of the table, laid out as by ``write_rows``.
 
@@ -70,7 +101,7 @@ def append_batch(
     ``operators.pages.upsert``).
     """
     path = f"{table_root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-    write_rows(rows, path, partition_by, sort_by, look_up)
+    write_rows(rows, path, partition_by, sort_by, look_up, like)
     return path
 
 
