@@ -119,8 +119,9 @@ def upsert_all(spark: SparkSession, root: str, version: int, tables: list[KeyedT
     """Merge canonical rows into all keyed tables of a set in one commit."""
     folders = {t.name: new_folder(root, t.name, version) for t in tables}
     for t in tables:
-        latest = latest_per_key(table_rows(events, t), t.key, list(t.order)).select(*t.columns)
-        write_rows(latest, folders[t.name], t.partition_by, t.sort_by, list(t.look_up))
+        arrived = table_rows(events, t)
+        latest = latest_per_key(arrived, t.key, list(t.order)).select(*t.columns)
+        write_rows(latest, folders[t.name], t.partition_by, t.sort_by, list(t.look_up), arrived)
     commit(spark, root, version, folders)
 
 
@@ -135,6 +136,8 @@ def add_base(spark: SparkSession, root: str, tables: list[KeyedTable]) -> None:
     if len(found) < 2:
         return
     folders = {t.name: new_folder(root, t.name, found[-1]) for t in tables}
+    at = folders_at(spark, root, found[-1])
     for t in tables:
-        write_rows(read_tables(spark, root, [t], found[-1])[t.name], folders[t.name], t.partition_by, t.sort_by, list(t.look_up))
+        stored = read_folders(spark, at.get(t.name, []), t.struct)
+        write_rows(read_tables(spark, root, [t], found[-1])[t.name], folders[t.name], t.partition_by, t.sort_by, list(t.look_up), stored)
     set_base(spark, root, found[-1], folders)
