@@ -331,7 +331,7 @@ def stream_top_user_pages(
         start, end = hour_window(now, hours)
         bid = keyed.new_batch_id(epoch)
         landed = batch.withColumn("event_date", F.to_date("rev_timestamp"))
-        keyed.append_batch(landed, landing, bid, partition_by=["event_date"], sort_by=["rev_timestamp"])
+        keyed.append_batch(landed, landing, bid, partition_by=["event_date"], sort_by=["rev_timestamp"], like=landed)
         touches = R.in_window(batch, start, end).limit(1).count() > 0
         if state["hour"] == end and not touches:
             return
