@@ -91,21 +91,26 @@ def upsert(events: DataFrame, table: KeyedTable, table_root: str, batch_id: str
     a new batch folder; readers take the latest row per key over all
     batches, so applying the same batch twice changes nothing.
     """
-    arrived = table_rows(events, table)
-    rows = latest_per_key(arrived, table.key, list(table.order)).select(*table.columns)
     return keyed.append_batch(
-        rows, table_root, batch_id or keyed.new_batch_id(), table.partition_by, table.sort_by, list(table.look_up), arrived
+        table_rows(events, table), table_root, batch_id or keyed.new_batch_id(), table.partition_by, table.sort_by,
+        list(table.look_up), key=table.key, order=list(table.order),
     )
 
 
 def read_table(
-    spark: SparkSession, table: KeyedTable, table_root: str, where: Column | None = None, compacted: bool = False
+    spark: SparkSession,
+    table: KeyedTable,
+    table_root: str,
+    where: Column | None = None,
+    compacted: bool = False,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """The latest row per key; ``where`` may only test key-derived columns.
 
     ``compacted`` states that the table holds one row per key already.
+    ``columns`` names the columns wanted, all by default.
     """
-    return keyed.read_latest(spark, table_root, table.struct, table.key, list(table.order), where, compacted)
+    return keyed.read_latest(spark, table_root, table.struct, table.key, list(table.order), where, compacted, columns)
 
 
 def read_stored(spark: SparkSession, table: KeyedTable, table_root: str) -> DataFrame:
@@ -156,14 +161,17 @@ def page_by_id(spark: SparkSession, table_root: str, page_id: int) -> DataFrame:
     )
 
 
-def user_page_counts(spark: SparkSession, table_root: str, start_date: str, end_date: str) -> DataFrame:
+def user_page_counts(
+    spark: SparkSession, table_root: str, start_date: str, end_date: str, compacted: bool = False
+) -> DataFrame:
     """Known users with pages in a date range (both ends inclusive).
 
     The range is tested on the ``event_date`` folders, so only those dates
-    are listed and read.
+    are listed and read. ``compacted`` states that the table holds one row
+    per key already, as after a single upsert.
     """
     in_range = F.col("event_date").between(F.lit(start_date).cast("date"), F.lit(end_date).cast("date"))
-    rows = read_table(spark, BY_TIMESTAMP, table_root, in_range)
+    rows = read_table(spark, BY_TIMESTAMP, table_root, in_range, compacted, ["user_id", "user_name", "seq"])
     return (
         rows.where(F.col("user_id").isNotNull())
         .groupBy("user_id")

@@ -107,7 +107,8 @@ def run_user_page_counts(
     start_date: str = DEFAULT_START_DATE,
     end_date: str = DEFAULT_END_DATE,
 ) -> DataFrame:
-    return PG.user_page_counts(spark, build_table(spark, root, PG.BY_TIMESTAMP), start_date, end_date)
+    table_root = build_table(spark, root, PG.BY_TIMESTAMP)
+    return PG.user_page_counts(spark, table_root, start_date, end_date, compacted=True)
 
 
 def run_user_page_list_chunks(spark: SparkSession, root: str, chunk_size: int = 1000) -> DataFrame:

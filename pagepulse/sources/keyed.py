@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,25 +30,49 @@ def new_batch_id(epoch: int | None = None) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-def _places(like: DataFrame, folder: str, order: str) -> Column:
+def _draw(rows: DataFrame, columns: list[str]) -> list[Row]:
+    """A few rows drawn at random, as text."""
+    drawn = rows.select(*columns).orderBy(F.rand()).limit(DRAWN)
+    return drawn.select(*[F.col(c).cast("string").alias(c) for c in columns]).collect()
+
+
+def _places(drawn: list[Row], struct: T.StructType, folder: str, order: str) -> Column:
     """The value of ``order`` by which rows are dealt to tasks, so that small folders are shared out evenly.
 
     A few broken clocks give a log thousands of days with a row or two. Side by
     side, as they lie in time, one task would write all their files. So only
     folders with a good part of the rows keep their own order; each other one
-    goes as a whole to the place of a row drawn from ``like``.
+    goes as a whole to the place of a drawn row.
     """
-    drawn = like.select(folder, order).where(F.col(order).isNotNull()).orderBy(F.rand()).limit(DRAWN)
-    found = drawn.select(F.col(folder).cast("string"), F.col(order).cast("string")).collect()
+    found = [r for r in drawn if r[order] is not None]
     if not found:
         return F.col(order)
-    types = like.schema
-    large = [F.lit(v).cast(types[folder].dataType) for v in sorted({r[0] for r in found if r[0] is not None})]
-    places = F.array(*[F.lit(r[1]) for r in found]).cast(T.ArrayType(types[order].dataType))
+    large = [F.lit(v).cast(struct[folder].dataType) for v in sorted({r[folder] for r in found if r[folder] is not None})]
+    places = F.array(*[F.lit(r[order]) for r in found]).cast(T.ArrayType(struct[order].dataType))
     place = F.pmod(F.xxhash64(folder), F.lit(len(found))).cast("int")
     return F.when(F.col(folder).isin(*large), F.col(order)).otherwise(F.get(places, place))
 
 
+def _latest_dealt(
+    rows: DataFrame, key: list[str], order: list[str], partition_by: list[str], sort_by: list[str]
+) -> DataFrame:
+    """The latest row per key, with all rows of a key dealt to one task by the layout of ``write_rows``.
+
+    One shuffle then serves both the reduction and the layout. A key drawn twice
+    in a sample is frequent; rows are then combined before that shuffle as well,
+    so that no task gets all its copies.
+    """
+    drawn = _draw(rows, list(dict.fromkeys([*key, *partition_by])))
+    if len({tuple(r[c] for c in key) for r in drawn}) < len(drawn):
+        rows = latest_per_key(rows, key, order)
+    columns, dealt = rows.columns, [*partition_by, *sort_by]
+    if partition_by:
+        rows = rows.withColumn("_place", _places(drawn, rows.schema, partition_by[0], sort_by[0]))
+        dealt = ["_place", *dealt]
+    groups = list(dict.fromkeys([*partition_by, *sort_by, *key, *dealt]))
+    return latest_per_key(rows.repartitionByRange(*dealt), groups, order).select(*columns)
+
+
 def write_rows(
     rows: DataFrame,
     path: str,
@@ -56,6 +80,8 @@ def write_rows(
     sort_by: list[str] | None = None,
     look_up: list[str] | None = None,
     like: DataFrame | None = None,
+    key: list[str] | None = None,
+    order: list[str] | None = None,
 ) -> None:
     """Write rows to a new folder.
 
@@ -72,9 +98,15 @@ def write_rows(
     ``like`` is for tables whose partition columns follow from the sort columns,
     such as dates from times: the same rows, or those they were made from if that
     is cheaper to read. A sample of them tells how to share out small folders.
+
+    With ``key`` only the latest row per key by ``order`` is written. The sort
+    columns must be key columns then, and the partition columns follow from them.
     """
-    if sort_by and partition_by and like is not None:
-        dealt = [_places(like, partition_by[0], sort_by[0]), *partition_by, *sort_by]
+    if key:
+        rows = _latest_dealt(rows, key, order, partition_by or [], sort_by).sortWithinPartitions(*partition_by or [], *sort_by)
+    elif sort_by and partition_by and like is not None:
+        drawn = _draw(like.where(F.col(sort_by[0]).isNotNull()), [partition_by[0], sort_by[0]])
+        dealt = [_places(drawn, like.schema, partition_by[0], sort_by[0]), *partition_by, *sort_by]
         rows = rows.repartitionByRange(*dealt).sortWithinPartitions(*partition_by, *sort_by)
     elif sort_by:
         rows = rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
@@ -94,14 +126,16 @@ def append_batch(
     sort_by: list[str] | None = None,
     look_up: list[str] | None = None,
     like: DataFrame | None = None,
+    key: list[str] | None = None,
+    order: list[str] | None = None,
 ) -> str:
     """Write one batch of rows as a new batch folder of the table, laid out as by ``write_rows``.
 
-    Rows of a keyed table's batch must be one per key (see
-    ``operators.pages.upsert``).
+    A keyed table's batch must hold one row per key: its rows are so already, or
+    ``key`` and ``order`` say how to reduce them (see ``operators.pages.upsert``).
     """
     path = f"{table_root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-    write_rows(rows, path, partition_by, sort_by, look_up, like)
+    write_rows(rows, path, partition_by, sort_by, look_up, like, key, order)
     return path
 
 
@@ -129,6 +163,7 @@ def read_latest(
     order: list[str],
     where=None,
     compacted: bool = False,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """The latest row per key of a keyed table.
 
@@ -137,14 +172,16 @@ def read_latest(
     selects whole keys; then it is exact and reaches the scan. A caller that
     knows the table to hold one row per key, as after ``compact`` or a single
     upsert, says so with ``compacted`` and saves the reduction's shuffle.
+    ``columns`` names the columns wanted, all by default; others, such as long
+    titles, are then neither read nor shuffled.
     """
     rows = read_batches(spark, table_root, struct)
     if where is not None:
         rows = rows.where(where)
-    columns = [f.name for f in struct.fields]
+    columns = columns or [f.name for f in struct.fields]
     if compacted:
         return rows.select(*columns)
-    return latest_per_key(rows.drop(BATCH_COLUMN), key, order).select(*columns)
+    return latest_per_key(rows.select(*dict.fromkeys([*key, *order, *columns])), key, order).select(*columns)
 
 
 def compact(

@@ -119,9 +119,8 @@ def upsert_all(spark: SparkSession, root: str, version: int, tables: list[KeyedT
     """Merge canonical rows into all keyed tables of a set in one commit."""
     folders = {t.name: new_folder(root, t.name, version) for t in tables}
     for t in tables:
-        arrived = table_rows(events, t)
-        latest = latest_per_key(arrived, t.key, list(t.order)).select(*t.columns)
-        write_rows(latest, folders[t.name], t.partition_by, t.sort_by, list(t.look_up), arrived)
+        rows = table_rows(events, t)
+        write_rows(rows, folders[t.name], t.partition_by, t.sort_by, list(t.look_up), key=t.key, order=list(t.order))
     commit(spark, root, version, folders)
 
 
