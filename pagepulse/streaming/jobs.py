@@ -280,7 +280,7 @@ def stream_pages_by_timestamp(events: DataFrame, table_root: str, checkpoint: st
 
 def user_daily_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """Per event date and known user: rows of pages_by_timestamp and latest name."""
-    rows = PG.read_table(spark, PG.BY_TIMESTAMP, table_root)
+    rows = PG.read_table(spark, PG.BY_TIMESTAMP, table_root, columns=["event_date", "user_id", "user_name", "seq"])
     return (
         rows.where(F.col("user_id").isNotNull())
         .groupBy("event_date", "user_id")

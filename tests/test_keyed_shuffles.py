@@ -10,6 +10,7 @@ from pagepulse import schema
 from pagepulse.operators import pages as PG
 from pagepulse.plans import tables
 from pagepulse.session import configure, new_run_dir
+from pagepulse.streaming import jobs
 
 
 def log(spark, page_id):
@@ -53,3 +54,12 @@ def test_copies_of_a_frequent_key_are_combined_before_they_meet(spark, monkeypat
 
 def test_a_table_just_written_is_not_reduced_again(spark):
     assert plan(tables.run_user_page_counts(spark, data_root("sf0.001"))).count("Exchange ") == 1
+
+
+def test_daily_counts_leave_titles_unread(spark):
+    configure(spark)
+    root = new_run_dir(spark, "daily_counts")
+    PG.upsert(log(spark, F.col("seq")), PG.BY_TIMESTAMP, root)
+    counts = jobs.user_daily_counts(spark, root)
+    assert "page_title" not in plan(counts)
+    assert counts.agg(F.sum("page_count")).first()[0] == 3000
