stream_topic_to_page_tables: decode log records before any shuffle

Symptom: Each micro-batch shuffled and sorted every log payload to drop stored copies, and then kept payload and decoded text in memory for the four writes.
Evidence: On 0.48 million log records the job shuffled 298 MB, 64 MB of them payloads; the upserts and the quarantine drop copies again anyway.
Fix: Records are decoded where they are read, and only their typed columns are kept; just invalid records keep their text. Reading the tables back leaves out columns that are not returned.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1122 -> 840 s, shuffle 3.26 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 36.87 -> 7.68 GB, longest task 5 -> 12 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 3279 -> 2216 s, shuffle 19.04 -> 12.75 GB, spill 0.00 -> 0.00 GB, read 226.06 -> 45.85 GB, longest task 8 -> 22 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 1110 -> 715 s, shuffle 3.26 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 36.87 -> 7.68 GB, longest task 4 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -147,16 +147,23 @@ def land(decoded: DataFrame, dest: str) -> None:
     keyed.append_batch(rows, dest, keyed.new_batch_id(), partition_by=["event_date"], sort_by=["seq"])
 
 
+def typed_records(records: DataFrame) -> DataFrame:
+    """Log records as typed columns in place of their payload, with the ``reason`` of invalid ones.
+
+    Only invalid records keep their text. Stored copies of a record stay, since
+    removing them here would shuffle every text.
+    """
+    raw = F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw")
+    return RC.decode_values(records).select(*LOG_ORDER, *RC.EVENT_COLUMNS, "reason", raw)
+
+
 def stage_decoded(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
     """Decode the log once into a written table of typed columns that later steps read.
 
     The write cuts the lineage: a lost executor later recomputes from
-    these files, not from the JSON, and each JSON value is parsed once. Only
-    invalid records keep their text. Stored copies of a record stay, since
-    removing them here would shuffle every text.
+    these files, not from the JSON, and each JSON value is parsed once.
     """
-    raw = F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw")
-    RC.decode_values(records).select(*LOG_ORDER, *RC.EVENT_COLUMNS, "reason", raw).write.parquet(folder)
+    typed_records(records).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -209,7 +216,7 @@ def tables_as_rows(spark: SparkSession, tables: list[PG.KeyedTable], roots: dict
     extra = extra or []
     frames = []
     for t in tables:
-        df = PG.read_table(spark, t, roots[t.name])
+        df = PG.read_table(spark, t, roots[t.name], columns=[c for c in [*TABLE_ROWS_COLUMNS, *extra] if c in t.columns])
         cols = []
         for c in TABLE_ROWS_COLUMNS[1:]:
             if c in df.columns:

@@ -27,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse import schema
 from pagepulse.functions import feed as FD
-from pagepulse.functions import records as RC
 from pagepulse.operators import pages as PG
 from pagepulse.operators import reports as R
 from pagepulse.operators.latest import latest_per_key
@@ -155,14 +154,14 @@ def read_feed_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
 def stream_topic_to_page_tables(records: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Fan each log record out to the three keyed tables; rejects to a quarantine.
 
-    The micro-batch is decoded once and kept in memory for the four
-    writes, then released.
+    The micro-batch is decoded once and its typed columns are kept in memory
+    for the four writes, then released. Each write drops stored copies itself.
     """
     tables = topic_plans.log_tables()
     roots = {t.name: f"{root}/{t.name}" for t in tables}
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        decoded = RC.decode_values(batch.dropDuplicates(["log_partition", "log_offset"])).persist()
+        decoded = topic_plans.typed_records(batch).persist()
         try:
             bid = keyed.new_batch_id(epoch)
             topic_plans.quarantine(decoded, f"{root}/quarantine", bid)

@@ -1,6 +1,7 @@
 """Streaming jobs over hand-made batches, restarted from their checkpoints."""
 
 import glob
+import json
 import os
 import shutil
 import uuid
@@ -9,10 +10,13 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from helpers import normalized
+from test_plans import plan
 from test_reports import AS_OF, EDGE_ROWS, edge_events
 from pagepulse import schema
 from pagepulse.operators import reports as R
+from pagepulse.plans import topic
 from pagepulse.session import new_run_dir
+from pagepulse.sources import keyed
 from pagepulse.streaming import jobs
 
 
@@ -24,11 +28,11 @@ def deliver(df, source):
         shutil.copyfile(part, f"{source}/{uuid.uuid4().hex}.parquet")
 
 
-def run_batches(spark, batches, start):
+def run_batches(spark, batches, start, struct=schema.PAGE_CREATIONS):
     run = new_run_dir(spark, "stream_test")
     for rows in batches:
         deliver(rows, f"{run}/source")
-        start(jobs.read_stream(spark, f"{run}/source", schema.PAGE_CREATIONS), run, f"{run}/checkpoint").awaitTermination()
+        start(jobs.read_stream(spark, f"{run}/source", struct), run, f"{run}/checkpoint").awaitTermination()
     return run
 
 
@@ -83,3 +87,23 @@ def test_page_tables_stream_equals_batch_upserts(spark):
         PG.upsert(edge_events(spark), table, batch_root)
         streamed = PG.read_table(spark, table, f"{run}/tables/{table.name}")
         assert normalized(streamed.collect()) == normalized(PG.read_table(spark, table, batch_root).collect())
+
+
+def log_record(offset, page, user=None, damaged=False):
+    """A log record, made up for the test; a damaged one lacks the end of its text."""
+    value = json.dumps({"domain": "a.example", "rev_timestamp": "2026-02-27T13:31:42Z", "page_title": f"T{offset}", "page_id": page, "user_id": user})
+    return 0, offset, datetime(2026, 3, 1, 0, offset), None, (value[:-5] if damaged else value).encode()
+
+
+def test_log_payloads_are_decoded_where_they_are_read(spark, monkeypatch):
+    """Payloads are neither shuffled nor kept, and copies of a record count once, in one batch or over several."""
+    records = [log_record(1, 1, 10), log_record(2, 1), log_record(3, None), log_record(4, 2, 10, damaged=True), (0, 5, datetime(2026, 3, 1), None, None)]
+    batches = [spark.createDataFrame(rows, schema.TOPIC_RECORDS).repartition(3) for rows in (records * 3, records[:1], records[:0])]
+    kept, fan_out = [], topic.fan_out
+    monkeypatch.setattr(topic, "fan_out", lambda decoded, *args: (kept.append((decoded.columns, plan(decoded))), fan_out(decoded, *args)))
+    run = run_batches(spark, batches, lambda s, run, ck: jobs.stream_topic_to_page_tables(s, f"{run}/tables", ck), schema.TOPIC_RECORDS)
+    assert all("msg_value" not in columns and "Exchange" not in p for columns, p in kept) and kept
+    rows = jobs.read_page_tables(spark, f"{run}/tables").select("table_name", "page_id", "user_id", "page_title")
+    assert sorted(tuple(r) for r in rows.collect()) == [("by_domain", 1, None, "T2"), ("by_timestamp", 1, None, "T2"), ("by_user", 1, 10, None)]
+    rejects = keyed.read_batches(spark, f"{run}/tables/quarantine", topic.QUARANTINE).select("log_offset", "reason", F.length("raw") > 0)
+    assert sorted(tuple(r) for r in rejects.collect()) == [(3, "missing_page_id", True), (4, "malformed_json", True), (5, "empty_value", None)]
