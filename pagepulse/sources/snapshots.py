@@ -18,6 +18,7 @@ from itertools import count
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagepulse.operators.latest import latest_per_key
@@ -97,6 +98,17 @@ def folders_at(spark: SparkSession, root: str, version: int | None = None) -> di
     return found
 
 
+def states_by_base(spark: SparkSession, root: str) -> list[tuple[list[int], dict[str, list[str]]]]:
+    """All commits, grouped by the base that readers of their states start from.
+
+    With each group come the folders of its last state, which hold those of the earlier ones.
+    """
+    bases = sorted({e["version"] for e in _entries(spark, f"{root}/bases") or []})
+    found = versions(spark, root)
+    groups = [[v for v in found if start <= v and (end is None or v < end)] for start, end in zip(bases, [*bases[1:], None])]
+    return [(group, folders_at(spark, root, group[-1])) for group in groups if group]
+
+
 def read_folders(spark: SparkSession, folders: list[str], struct: T.StructType) -> DataFrame:
     """All rows of some folders of a table; none gives an empty table."""
     if not folders:
@@ -105,6 +117,12 @@ def read_folders(spark: SparkSession, folders: list[str], struct: T.StructType)
     return spark.read.schema(struct).option("basePath", table).parquet(*folders).select(*struct.fieldNames())
 
 
+def read_changes(spark: SparkSession, folders: list[str], struct: T.StructType) -> DataFrame:
+    """All rows of some folders made by ``new_folder``, each with the ``version`` that its folder belongs to."""
+    rows = read_folders(spark, folders, T.StructType([*struct.fields, T.StructField("change", T.StringType())]))
+    return rows.withColumn("version", F.substring_index("change", "-", 1).cast("long")).drop("change")
+
+
 def read_tables(spark: SparkSession, root: str, tables: list[KeyedTable], version: int | None = None) -> dict[str, DataFrame]:
     """All keyed tables of a set in one and the same state, each with its latest row per key."""
     at = folders_at(spark, root, version)
@@ -138,5 +156,5 @@ def add_base(spark: SparkSession, root: str, tables: list[KeyedTable]) -> None:
     at = folders_at(spark, root, found[-1])
     for t in tables:
         stored = read_folders(spark, at.get(t.name, []), t.struct)
-        write_rows(read_tables(spark, root, [t], found[-1])[t.name], folders[t.name], t.partition_by, t.sort_by, list(t.look_up), stored)
+        write_rows(stored, folders[t.name], t.partition_by, t.sort_by, list(t.look_up), key=t.key, order=list(t.order))
     set_base(spark, root, found[-1], folders)

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.functions import records as RC
+from pagepulse.operators.pages import KeyedTable
 from pagepulse.plans.topic import LOG_ORDER_FIELDS, QUARANTINE, TABLE_LABELS, log_tables
 from pagepulse.sources import keyed, snapshots
 from pagepulse.streaming.jobs import start_batches
@@ -88,21 +89,71 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return landed.select(*QUARANTINE.fieldNames()).dropDuplicates(["log_partition", "log_offset"])
 
 
+SIZES = "base int, table_name string, version long, row_count long, pages long, anonymous_rows long, last_arrival timestamp"
+
+
+def _size(rows: DataFrame, version: int) -> DataFrame:
+    """The size of a table, from its latest rows."""
+    return rows.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct("page_id").alias("pages"),
+        F.count_if(F.col("user_id").isNull()).alias("anonymous_rows"),
+        F.max("log_time").alias("last_arrival"),
+    ).withColumn("version", F.lit(version))
+
+
+def _size_changes(rows: DataFrame, table: KeyedTable) -> DataFrame:
+    """By how much each version changed the size of a table, from all its rows with their ``version``."""
+    of_key = Window.partitionBy(*table.key).orderBy("version")
+    anonymous = F.max_by(F.col("user_id").isNull().cast("long"), F.struct(*table.order)).over(of_key)
+    before = F.lag("anonymous").over(of_key)
+    changes = rows.withColumn("anonymous", anonymous).select(
+        "page_id", "version", "log_time",
+        F.col("version").alias("first_version"),
+        before.isNull().cast("long").alias("new_rows"),
+        (F.col("anonymous") - F.coalesce(before, F.lit(0))).alias("new_anonymous"),
+    )
+    # one pass sums up the versions and finds the first version of each page
+    sums = changes.groupingSets([["version"], ["page_id"]], "version", "page_id").agg(
+        F.min("first_version").alias("first_version"),
+        F.sum("new_rows").alias("new_rows"),
+        F.sum("new_anonymous").alias("new_anonymous"),
+        F.max("log_time").alias("log_time"),
+    )
+    of_version = F.col("version").isNotNull()
+    return sums.groupBy(F.coalesce("version", "first_version").alias("version")).agg(
+        F.sum(F.when(of_version, F.col("new_rows"))).alias("row_count"),
+        F.count_if(~of_version).alias("pages"),
+        F.sum(F.when(of_version, F.col("new_anonymous"))).alias("anonymous_rows"),
+        F.max(F.when(of_version, F.col("log_time"))).alias("last_arrival"),
+    )
+
+
 def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
-    """How large the tables were after each commit: commit_day, table_name, row_count, pages, anonymous_rows, last_arrival."""
-    states = []
-    for day in snapshots.versions(spark, f"{root}/tables"):
-        for name, rows in snapshots.read_tables(spark, f"{root}/tables", log_tables(), day).items():
-            sizes = rows.agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_distinct("page_id").alias("pages"),
-                F.count_if(F.col("user_id").isNull()).alias("anonymous_rows"),
-                F.max("log_time").alias("last_arrival"),
-            )
-            states.append(sizes.select(F.date_from_unix_date(F.lit(day)).alias("commit_day"), F.lit(TABLE_LABELS[name]).alias("table_name"), *sizes.columns))
-    if not states:
-        return spark.createDataFrame([], "commit_day date, table_name string, row_count long, pages long, anonymous_rows long, last_arrival timestamp")
-    history = states[0]
-    for state in states[1:]:
-        history = history.unionByName(state)
-    return history
+    """How large the tables were after each commit: commit_day, table_name, row_count, pages, anonymous_rows, last_arrival.
+
+    The changes that the commits made are added up, so that each stored row is
+    read once for all states that hold it.
+    """
+    root = f"{root}/tables"
+    groups = snapshots.states_by_base(spark, root)
+    unchanged = [(i, TABLE_LABELS[t.name], v, 0, 0, 0, None) for i, (commits, _) in enumerate(groups) for v in commits for t in log_tables()]
+    sizes = spark.createDataFrame(unchanged, SIZES)
+    for i, (commits, folders) in enumerate(groups):
+        only = snapshots.read_tables(spark, root, log_tables(), commits[0]) if len(commits) == 1 else {}
+        for t in log_tables():
+            if only:
+                found = _size(only[t.name], commits[0])
+            else:
+                found = _size_changes(snapshots.read_changes(spark, folders.get(t.name, []), t.struct), t)
+            sizes = sizes.unionByName(found.withColumns({"base": F.lit(i), "table_name": F.lit(TABLE_LABELS[t.name])}))
+    by_version = sizes.groupBy("base", "table_name", "version").agg(
+        *[F.sum(c).alias(c) for c in ("row_count", "pages", "anonymous_rows")], F.max("last_arrival").alias("last_arrival")
+    )
+    so_far = Window.partitionBy("base", "table_name").orderBy("version")
+    return by_version.select(
+        F.date_from_unix_date(F.col("version").cast("int")).alias("commit_day"),
+        "table_name",
+        *[F.sum(c).over(so_far).alias(c) for c in ("row_count", "pages", "anonymous_rows")],
+        F.max("last_arrival").over(so_far).alias("last_arrival"),
+    )

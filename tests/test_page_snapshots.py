@@ -6,8 +6,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from helpers import normalized
+from test_plans import plan
 from pagepulse import schema
-from pagepulse.plans.topic import log_tables
+from pagepulse.plans.topic import TABLE_LABELS, log_tables
 from pagepulse.session import new_run_dir
 from pagepulse.sources import keyed, snapshots
 from pagepulse.streaming import jobs, page_snapshots
@@ -61,3 +62,31 @@ def test_commits_follow_the_days_of_the_log(spark, monkeypatch):
     assert {n: normalized(r.collect()) for n, r in after.items()} == before
     assert all(len(f) == 1 for f in snapshots.folders_at(spark, f"{root}/tables").values())
     assert [tuple(r)[1:3] for r in page_snapshots.read_quarantine(spark, root).collect()] == [(5, "malformed_json")]
+
+
+def test_history_reads_each_commit_once(spark):
+    """Accounts come and go from rows, records come late or again; the figures are those of each state read by itself."""
+    root = new_run_dir(spark, "history")
+    events = "log_time timestamp, log_partition int, log_offset long, domain string, rev_timestamp timestamp, page_title string, page_id long, user_id long, user_name string, user_is_bot boolean"
+    event = lambda minute, page, user, domain="a": (datetime(2026, 3, 1, 0, minute), 0, minute, domain, datetime(2026, 2, 1, page % 2), None, page, user, None, False)
+    commits = [
+        [event(5, 1, None), event(6, 2, None)],
+        [event(1, 1, 10), event(7, 2, 11), event(5, 1, None)],
+        [event(8, 2, None, "b"), event(9, 1, 12)],
+        [event(9, 1, 12)],
+        [event(11, 2, None), event(10, 3, None), event(12, 3, 12)],
+    ]
+    assert page_snapshots.snapshot_history(spark, root).isEmpty()
+    for day, rows in enumerate([[], *commits], 1):
+        snapshots.upsert_all(spark, f"{root}/tables", day, log_tables(), spark.createDataFrame(rows, events))
+        if day in (3, 6):
+            page_snapshots.compact_snapshots(spark, root)
+    expected = []
+    for day in snapshots.versions(spark, f"{root}/tables"):
+        for name, rows in snapshots.read_tables(spark, f"{root}/tables", log_tables(), day).items():
+            state = rows.collect()
+            last = max((r.log_time for r in state), default=None)
+            expected.append((date(1970, 1, 1) + timedelta(day), TABLE_LABELS[name], len(state), len({r.page_id for r in state}), sum(r.user_id is None for r in state), last))
+    history = page_snapshots.snapshot_history(spark, root)
+    assert plan(history).count("FileScan") == 9  # three tables, before, between and after the compactions
+    assert normalized(history.collect()) == normalized(expected) and len(expected) == 18
