@@ -181,7 +181,9 @@ def read_latest(
     columns = columns or [f.name for f in struct.fields]
     if compacted:
         return rows.select(*columns)
-    return latest_per_key(rows.select(*dict.fromkeys([*key, *order, *columns])), key, order).select(*columns)
+    # a batch holds a key once, so combining rows before the shuffle would sort them all for little
+    rows = rows.select(*dict.fromkeys([*key, *order, *columns])).repartition(*key)
+    return latest_per_key(rows, key, order).select(*columns)
 
 
 def compact(

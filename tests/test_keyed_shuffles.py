@@ -63,3 +63,17 @@ def test_daily_counts_leave_titles_unread(spark):
     counts = jobs.user_daily_counts(spark, root)
     assert "page_title" not in plan(counts)
     assert counts.agg(F.sum("page_count")).first()[0] == 3000
+
+
+def test_stored_rows_are_shuffled_before_they_are_sorted(spark):
+    """Batches hold a key once; the latest of them counts, also if one is written again, and keys may be null."""
+    configure(spark)
+    root = new_run_dir(spark, "batches")
+    events = log(spark, F.when(F.col("seq") % 10 > 0, F.col("seq") % 100))
+    for low in (0, 1000, 2000, 1000):
+        PG.upsert(events.where(F.col("seq").between(low, low + 999)), PG.BY_DOMAIN, root)
+    table = PG.read_table(spark, PG.BY_DOMAIN, root)
+    below = plan(table).partition("Exchange hashpartitioning")[2]
+    assert below and "Aggregate" not in below and "Sort" not in below
+    expected = events.groupBy("page_id", "domain").agg(F.max("seq").alias("seq"))
+    assert sorted(map(str, table.select("page_id", "domain", "seq").collect())) == sorted(map(str, expected.collect()))
