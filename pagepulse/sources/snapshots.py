@@ -156,5 +156,8 @@ def add_base(spark: SparkSession, root: str, tables: list[KeyedTable]) -> None:
     at = folders_at(spark, root, found[-1])
     for t in tables:
         stored = read_folders(spark, at.get(t.name, []), t.struct)
-        write_rows(stored, folders[t.name], t.partition_by, t.sort_by, list(t.look_up), key=t.key, order=list(t.order))
+        if set(t.sort_by) <= set(t.key):
+            write_rows(stored, folders[t.name], t.partition_by, t.sort_by, list(t.look_up), key=t.key, order=list(t.order))
+        else:
+            write_rows(read_tables(spark, root, [t], found[-1])[t.name], folders[t.name], t.partition_by, t.sort_by, list(t.look_up), stored)
     set_base(spark, root, found[-1], folders)
